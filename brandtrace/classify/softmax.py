@@ -1,0 +1,48 @@
+"""Multinomial logistic regression over hashed word n-grams (MLlib).
+
+The closest Spark match to a softmax text classifier: word n-gram features
+are hashed into ``num_features`` buckets and fitted with L-BFGS. MLlib keeps a
+dense features x classes coefficient matrix, so its size is checked before
+training and oversized problems are refused instead of exhausting memory.
+"""
+
+from __future__ import annotations
+
+from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import HashingTF, IndexToString, StringIndexer
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+MAX_COEFFICIENTS = 50_000_000
+
+
+def fit(lines: DataFrame, num_features: int = 1 << 12, max_iter: int = 30,
+        reg_param: float = 1e-4, seed: int = 42) -> PipelineModel:
+    """Fit on rows with ``labels`` (array) and ``features`` (array of strings).
+
+    A line with several labels gives one training row per label.
+    """
+    rows = lines.select(F.explode(F.array_distinct("labels")).alias("label"), "features")
+    n_classes = rows.select("label").distinct().count()
+    if n_classes * num_features > MAX_COEFFICIENTS:
+        raise ValueError(f"{n_classes} classes x {num_features} features exceed "
+                         f"{MAX_COEFFICIENTS} coefficients; lower num_features")
+    indexer = StringIndexer(inputCol="label", outputCol="label_index", stringOrderType="alphabetAsc")
+    hashing = HashingTF(inputCol="features", outputCol="tf", numFeatures=num_features)
+    lr = LogisticRegression(featuresCol="tf", labelCol="label_index", family="multinomial",
+                            maxIter=max_iter, regParam=reg_param, standardization=False)
+    indexer_model = indexer.fit(rows)
+    to_label = IndexToString(inputCol="prediction", outputCol="predicted_label",
+                             labels=indexer_model.labels)
+    pipeline = Pipeline(stages=[indexer_model, hashing, lr, to_label])
+    return pipeline.fit(rows)
+
+
+def predict(model: PipelineModel, docs: DataFrame, id_cols: list[str]) -> DataFrame:
+    """Top label per row of ``docs`` (``id_cols`` + ``features``)."""
+    stages = model.stages[1:]
+    out = docs
+    for stage in stages:
+        out = stage.transform(out)
+    return out.select(*id_cols, F.col("predicted_label").alias("label"))
