@@ -108,3 +108,20 @@ def token_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def class_top_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiles.class_top_tokens(tables.transactions(spark, data_dir))
+
+
+# Reference SQL (DuckDB) for the single ASCII cleaning steps.
+def _step_sql(expr: str) -> str:
+    return f"SELECT tr_id, tr_received, tr_description, {expr} AS out FROM card_transactions"
+
+
+STRIP_PARENTHESES_SQL = _step_sql("replace(replace(tr_description, '(', ''), ')', '')")
+EXPAND_AMPERSAND_SQL = _step_sql("replace(tr_description, '&', ' and ')")
+KEEP_ALPHANUMERIC_SQL = _step_sql("regexp_replace(tr_description, '[^a-zA-Z0-9]+', ' ', 'g')")
+COLLAPSE_WHITESPACE_SQL = _step_sql(r"regexp_replace(tr_description, '[\t\n\v\f\r ]+', ' ', 'g')")
+STRIP_CARD_MASKS_SQL = _step_sql(
+    r"regexp_replace(tr_description, '[\t\n\v\f\r ]+x{2,}[\t\n\v\f\r ]+', ' ', 'g')")
+TRIM_TEXT_SQL = _step_sql("trim(tr_description, ' ')")
+STRIP_PRICES_SQL = _step_sql(
+    r"regexp_replace(tr_description, "
+    r"'(?:(?:[0-9]+\.)*[0-9]+,[0-9]+|[0-9]+\.[0-9]+)[/\t\n\v\f\r ]*(?:gbp|%)', '', 'g')")

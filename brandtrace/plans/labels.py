@@ -54,3 +54,38 @@ def read_training_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def corpus_label_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per training file: blank, unlabelled, multi-label and label-only lines, distinct labels."""
     return corpus.corpus_label_stats(tables.labelled_lines(spark, data_dir))
+
+
+# Reference SQL (DuckDB) for the deterministic jobs above.
+ENCODE_LABEL_SQL = r"""
+SELECT DISTINCT tr_merchant,
+       '__label__' || regexp_replace(tr_merchant, '[\t\n\v\f\r ]+', '-', 'g') AS label
+FROM card_transactions WHERE tr_merchant IS NOT NULL
+"""
+
+LABEL_ROUNDTRIP_FAILURES_SQL = r"""
+SELECT merchant_id, merchant_name, decoded FROM (
+  SELECT merchant_id, merchant_name,
+         replace(replace('__label__' || regexp_replace(merchant_name, '[\t\n\v\f\r ]+', '-', 'g'),
+                         '__label__', ''), '-', ' ') AS decoded
+  FROM merchant_registry)
+WHERE decoded <> merchant_name
+"""
+
+REGISTRY_COVERAGE_SQL = r"""
+WITH per_merchant AS (
+  SELECT tr_merchant, count(*) AS rows FROM card_transactions
+  WHERE tr_merchant IS NOT NULL GROUP BY tr_merchant),
+exact AS (SELECT merchant_name, min(merchant_id) AS exact_id FROM merchant_registry GROUP BY 1),
+normed AS (
+  SELECT lower(trim(regexp_replace(merchant_name,
+           '[\t\n\v\f\r \x{1C}-\x{1F}\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+',
+           ' ', 'g'), ' ')) AS norm, count(*) AS matches
+  FROM merchant_registry GROUP BY 1)
+SELECT p.tr_merchant, p.rows, e.exact_id, coalesce(n.matches, 0)::INTEGER AS norm_matches
+FROM per_merchant p
+LEFT JOIN exact e ON e.merchant_name = p.tr_merchant
+LEFT JOIN normed n ON n.norm = lower(trim(regexp_replace(p.tr_merchant,
+           '[\t\n\v\f\r \x{1C}-\x{1F}\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+',
+           ' ', 'g'), ' '))
+"""

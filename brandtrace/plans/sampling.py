@@ -100,3 +100,16 @@ def majority_class_baseline(spark: SparkSession, data_dir: str, seed: int = 42)
         F.col("train_rows").cast("long"), F.col("valid_rows").cast("long"),
         (F.coalesce(F.col("_mv"), F.lit(0)) / F.col("valid_rows")).alias("accuracy"),
         (F.lit(1.0) / F.col("_classes")).alias("avg__acc"))
+
+
+# Reference SQL (DuckDB): split counts follow from the class size alone.
+SPLIT_SUMMARY_SQL = """
+WITH sizes AS (
+  SELECT tr_merchant, count(*) AS rows FROM card_transactions
+  WHERE tr_merchant IS NOT NULL GROUP BY tr_merchant),
+counted AS (
+  SELECT tr_merchant, rows,
+         CASE WHEN rows <= 1 THEN 0 ELSE rows - (17999 * (rows - 1) + 19999) // 20000 END AS valid_rows
+  FROM sizes)
+SELECT tr_merchant, rows, rows - valid_rows AS train_rows, valid_rows FROM counted
+"""
