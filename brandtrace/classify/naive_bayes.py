@@ -139,17 +139,23 @@ def _baseline_winners(model: NaiveBayesModel, ks: DataFrame) -> DataFrame:
 
 
 def predict(model: NaiveBayesModel, docs: DataFrame, id_cols: list[str]) -> DataFrame:
-    """Top label per document of ``docs`` (columns ``id_cols`` + ``features``)."""
-    occurrences = (docs.select(*id_cols, F.posexplode_outer("features").alias("_pos", "feature"))
-                       .where(F.col("feature").isNotNull()))
+    """Top label per document of ``docs`` (columns ``id_cols`` + ``features``).
+
+    Repeated features of a document are counted first, so each distinct
+    (document, feature) pair meets the model's rows for that feature once.
+    """
+    occurrences = (docs.select(*id_cols, F.explode_outer("features").alias("feature"))
+                       .where(F.col("feature").isNotNull())
+                       .groupBy(*id_cols, "feature").agg(F.count(F.lit(1)).alias("_occ")))
     vocab = model.features.select("feature").distinct()
-    known = lookup_join(occurrences, vocab, "feature", how="left_semi")
-    known_k = known.groupBy(*id_cols).agg(F.count(F.lit(1)).alias("_k"))
+    known = materialise(lookup_join(occurrences, vocab, "feature", how="left_semi"))
+    known_k = known.groupBy(*id_cols).agg(F.sum("_occ").alias("_k"))
     doc_k = (docs.select(*id_cols).join(known_k, id_cols, "left")
                  .withColumn("_k", F.coalesce("_k", F.lit(0)).cast("long")))
 
     matched = (known.join(model.features.select("feature", "label", "log_num"), "feature")
-                    .groupBy(*id_cols, "label").agg(F.sum("log_num").alias("_s")))
+                    .groupBy(*id_cols, "label")
+                    .agg(F.sum(F.col("_occ") * F.col("log_num")).alias("_s")))
     classes = model.classes.select("label", "log_prior", "log_denom")
     scored = (lookup_join(matched, classes, "label")
               .join(doc_k, id_cols)

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from brandtrace.functions import labels as L
 from brandtrace.functions import text as X
 from brandtrace.operators import corpus, profiles
-from brandtrace.sources import tables
+from brandtrace.session import work_dir
+from brandtrace.sources import sinks, tables
 
 
 def encode_label(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,9 +52,17 @@ def read_training_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return corpus.parse_lines(tables.labelled_lines(spark, data_dir))
 
 
-def corpus_label_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per training file: blank, unlabelled, multi-label and label-only lines, distinct labels."""
-    return corpus.corpus_label_stats(tables.labelled_lines(spark, data_dir))
+def corpus_label_stats(spark: SparkSession, data_dir: str,
+                       quarantine_path: str | None = None) -> DataFrame:
+    """Per training file: blank, unlabelled, multi-label and label-only lines, distinct labels.
+
+    Blank and unlabelled lines are also written to a quarantine table, so
+    training never sees them.
+    """
+    lines = tables.labelled_lines(spark, data_dir)
+    sinks.overwrite_path(corpus.quarantined_lines(lines),
+                         quarantine_path or work_dir(spark, "quarantined-lines"))
+    return corpus.corpus_label_stats(lines)
 
 
 # Reference SQL (DuckDB) for the deterministic jobs above.

@@ -61,7 +61,8 @@ def naive_bayes_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- the default classifier ---------------------------------------------------
 
 def train_default(spark: SparkSession, data_dir: str) -> tuple[NB.NaiveBayesModel, DataFrame]:
-    lines = parsed_features(tables.labelled_lines(spark, data_dir), LINE_KEYS)
+    """The default model on the whole corpus, and the featurised lines it was fitted on."""
+    lines = NB.materialise_lines(parsed_features(tables.labelled_lines(spark, data_dir), LINE_KEYS))
     return NB.train(lines), lines
 
 
