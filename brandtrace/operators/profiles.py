@@ -9,6 +9,7 @@ from brandtrace.functions import labels as L
 from brandtrace.functions import patterns as P
 from brandtrace.functions import text as X
 from brandtrace.operators.classes import CLASS
+from brandtrace.operators.joins import lookup_join
 
 DESC = "tr_description"
 CLEAN = "tr_description_clean"
@@ -135,3 +136,41 @@ def late_transactions(df: DataFrame, allowed_lag_days: float = 2.0) -> DataFrame
         F.sum(F.when(F.col("_lag") > allowed_lag_days * 86400.0, 1).otherwise(0)).cast("long")
          .alias("late_rows"),
         (F.max("_lag") / 86400.0).alias("max_lag_days"))
+
+
+def alias_matches(df: DataFrame, registry: DataFrame, key_cols: list[str]) -> DataFrame:
+    """For each labelled row, the registry merchant whose statement alias it contains.
+
+    Aliases are upper-case forms seen on statements. Candidates come from an
+    equi-join of the narrative's words with each alias's first word (a small,
+    size-checked lookup), then the whole alias is checked as a substring of
+    the upper-cased narrative. The longest matching alias wins, ties to the
+    smallest merchant name. Rows with no match get a NULL ``alias_merchant``.
+    """
+    aliases = (registry.select("merchant_name", F.explode_outer("aliases").alias("alias"))
+                       .where(F.col("alias").isNotNull() & (F.trim("alias") != ""))
+                       .select("merchant_name", "alias",
+                               F.split(F.trim("alias"), " +").getItem(0).alias("_first")))
+    rows = (df.where(F.col(CLASS).isNotNull())
+              .select(*key_cols, CLASS, F.upper(F.coalesce(F.col(DESC), F.lit(""))).alias("_up")))
+    words = (rows.select(*key_cols, "_up",
+                         F.explode_outer(F.array_distinct(F.split("_up", r"\s+"))).alias("_first"))
+                 .where(F.col("_first").isNotNull() & (F.col("_first") != "")))
+    hits = (lookup_join(words, aliases, "_first")
+            .where(F.instr(F.col("_up"), F.col("alias")) > 0))
+    best = (hits.groupBy(*key_cols)
+                .agg(F.min(F.struct((-F.length("alias")).alias("l"),
+                                    F.col("merchant_name").alias("m"))).alias("_best"))
+                .select(*key_cols, F.col("_best.m").alias("alias_merchant")))
+    return rows.drop("_up").join(best, key_cols, "left")
+
+
+def alias_match_baseline(df: DataFrame, registry: DataFrame, key_cols: list[str]) -> DataFrame:
+    """Per merchant label: rows, rows an alias matched, rows matched to that exact merchant."""
+    matched = alias_matches(df, registry, key_cols)
+    return matched.groupBy(CLASS).agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count("alias_merchant").alias("matched_rows"),
+        F.sum(F.when(F.col("alias_merchant") == F.col(CLASS), 1).otherwise(0)).cast("long")
+         .alias("correct_rows")
+    ).withColumn("accuracy", F.col("correct_rows") / F.col("rows"))

@@ -47,6 +47,13 @@ def registry_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
                                       tables.merchant_registry(spark, data_dir))
 
 
+def alias_match_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well the registry's statement aliases alone identify each merchant."""
+    feed = tables.transactions(spark, data_dir, with_row_key=True)
+    return profiles.alias_match_baseline(feed, tables.merchant_registry(spark, data_dir),
+                                         [tables.ROW_KEY])
+
+
 def read_training_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Labelled lines parsed into their labels and text."""
     return corpus.parse_lines(tables.labelled_lines(spark, data_dir))
