@@ -141,12 +141,17 @@ def _baseline_winners(model: NaiveBayesModel, ks: DataFrame) -> DataFrame:
 def predict(model: NaiveBayesModel, docs: DataFrame, id_cols: list[str]) -> DataFrame:
     """Top label per document of ``docs`` (columns ``id_cols`` + ``features``).
 
-    Repeated features of a document are counted first, so each distinct
-    (document, feature) pair meets the model's rows for that feature once.
+    With character n-grams on, a document repeats short features many times;
+    they are counted per document first, so each distinct (document, feature)
+    pair meets the model's rows for that feature once. Word n-grams rarely
+    repeat, so that extra shuffle is skipped for them.
     """
     occurrences = (docs.select(*id_cols, F.explode_outer("features").alias("feature"))
-                       .where(F.col("feature").isNotNull())
-                       .groupBy(*id_cols, "feature").agg(F.count(F.lit(1)).alias("_occ")))
+                       .where(F.col("feature").isNotNull()))
+    if int(model.settings.get("maxn", 0)) > 0:
+        occurrences = occurrences.groupBy(*id_cols, "feature").agg(F.count(F.lit(1)).alias("_occ"))
+    else:
+        occurrences = occurrences.withColumn("_occ", F.lit(1).cast("long"))
     vocab = model.features.select("feature").distinct()
     known = materialise(lookup_join(occurrences, vocab, "feature", how="left_semi"))
     known_k = known.groupBy(*id_cols).agg(F.sum("_occ").alias("_k"))
