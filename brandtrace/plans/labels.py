@@ -105,3 +105,55 @@ LEFT JOIN normed n ON n.norm = lower(trim(regexp_replace(p.tr_merchant,
            '[\t\n\v\f\r \x{1C}-\x{1F}\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+',
            ' ', 'g'), ' '))
 """
+
+LABEL_COLLISIONS_SQL = r"""
+WITH m AS (
+  SELECT tr_merchant, count(*) AS rows,
+         '__label__' || regexp_replace(tr_merchant, '[\t\n\v\f\r ]+', '-', 'g') AS label
+  FROM card_transactions WHERE tr_merchant IS NOT NULL GROUP BY tr_merchant)
+SELECT label, list_sort(list(tr_merchant)) AS merchants, count(*)::INTEGER AS n_merchants,
+       sum(rows)::BIGINT AS rows
+FROM m GROUP BY label HAVING count(*) >= 2
+"""
+
+DECODE_LABEL_SQL = r"""
+WITH t AS (SELECT unnest(string_split_regex(value, '[\t\n\v\f\r ]+')) AS tok FROM labelled_lines)
+SELECT DISTINCT tok AS label, replace(replace(tok, '__label__', ''), '-', ' ') AS merchant
+FROM t WHERE starts_with(tok, '__label__')
+"""
+
+_TOKENS_SQL = r"""
+SELECT corpus, line_no,
+       list_filter(string_split_regex(value, '[\t\n\v\f\r ]+'), lambda x: x <> '') AS toks
+FROM labelled_lines
+"""
+
+READ_TRAINING_LINES_SQL = f"""
+WITH t AS ({_TOKENS_SQL}),
+p AS (
+  SELECT corpus, line_no, list_filter(toks, lambda x: starts_with(x, '__label__')) AS labels,
+         array_to_string(list_filter(toks, lambda x: NOT starts_with(x, '__label__')), ' ') AS text
+  FROM t)
+SELECT corpus, line_no, labels, coalesce(text, '') AS text FROM p WHERE len(labels) >= 1
+"""
+
+CORPUS_LABEL_STATS_SQL = f"""
+WITH t AS ({_TOKENS_SQL}),
+p AS (
+  SELECT corpus, len(toks) AS n_tokens,
+         list_filter(toks, lambda x: starts_with(x, '__label__')) AS labels,
+         len(list_filter(toks, lambda x: NOT starts_with(x, '__label__'))) AS n_text
+  FROM t),
+per_file AS (
+  SELECT corpus, count(*) AS lines,
+         count(*) FILTER (WHERE n_tokens = 0) AS blank_lines,
+         count(*) FILTER (WHERE n_tokens > 0 AND len(labels) = 0) AS unlabelled_lines,
+         count(*) FILTER (WHERE len(labels) >= 2) AS multi_label_lines,
+         count(*) FILTER (WHERE len(labels) >= 1 AND n_text = 0) AS label_only_lines
+  FROM p GROUP BY corpus),
+distinct_labels AS (
+  SELECT corpus, count(DISTINCT label) AS distinct_labels
+  FROM (SELECT corpus, unnest(labels) AS label FROM p) GROUP BY corpus)
+SELECT f.*, coalesce(d.distinct_labels, 0)::BIGINT AS distinct_labels
+FROM per_file f LEFT JOIN distinct_labels d USING (corpus)
+"""

@@ -337,3 +337,44 @@ def end_to_end_classification(spark: SparkSession, data_dir: str, root: str | No
                          F.lit(counts["train_rows"]).cast("long").alias("train_rows"),
                          F.lit(counts["valid_rows"]).cast("long").alias("valid_rows"),
                          *metrics.METRIC_COLUMNS)
+
+
+# Reference SQL (DuckDB) for the run-settings jobs, built from the same defaults.
+def _resolve_sql() -> str:
+    duck = {"double": "DOUBLE", "int": "INTEGER", "bigint": "BIGINT", "string": "VARCHAR"}
+    cols = []
+    for name, field, default, kind in runs.SETTINGS:
+        literal = f"'{default}'" if kind == "string" else repr(default)
+        cols.append(f"coalesce(params.\"{field}\", {literal})::{duck[kind]} AS {name}")
+    return ("SELECT run_id, " + ", ".join(cols)
+            + ", model_location || '/' || run_id || '.bin' AS model_file FROM training_runs")
+
+
+RESOLVE_RUN_PARAMS_SQL = _resolve_sql()
+
+VALIDATE_TRAINING_RUNS_SQL = f"""
+WITH r AS ({RESOLVE_RUN_PARAMS_SQL}),
+checked AS (
+  SELECT run_id, list_filter([
+    CASE WHEN coalesce(lr > 0, false) THEN NULL ELSE 'lr' END,
+    CASE WHEN coalesce(dim >= 1, false) THEN NULL ELSE 'dim' END,
+    CASE WHEN coalesce(ws >= 1, false) THEN NULL ELSE 'ws' END,
+    CASE WHEN coalesce(epoch >= 1, false) THEN NULL ELSE 'epoch' END,
+    CASE WHEN coalesce(min_count >= 1, false) THEN NULL ELSE 'min_count' END,
+    CASE WHEN coalesce(min_count_label >= 1, false) THEN NULL ELSE 'min_count_label' END,
+    CASE WHEN coalesce(neg >= 1, false) THEN NULL ELSE 'neg' END,
+    CASE WHEN coalesce(word_ngrams >= 1, false) THEN NULL ELSE 'word_ngrams' END,
+    CASE WHEN coalesce(thread >= 1, false) THEN NULL ELSE 'thread' END,
+    CASE WHEN coalesce(lr_update_rate >= 1, false) THEN NULL ELSE 'lr_update_rate' END,
+    CASE WHEN coalesce(minn >= 0, false) THEN NULL ELSE 'minn' END,
+    CASE WHEN coalesce(maxn >= 0 AND (maxn = 0 OR minn <= maxn), false) THEN NULL ELSE 'maxn' END,
+    CASE WHEN coalesce(loss IN ('softmax', 'ns', 'hs', 'ova'), false) THEN NULL ELSE 'loss' END,
+    CASE WHEN coalesce(bucket >= 1, false) THEN NULL ELSE 'bucket' END,
+    CASE WHEN coalesce(t > 0, false) THEN NULL ELSE 't' END,
+    CASE WHEN coalesce(length(label) > 0 AND NOT regexp_matches(label,
+           '[\\t\\n\\v\\f\\r \\x{{1C}}-\\x{{1F}}\\x{{85}}\\x{{A0}}\\x{{1680}}\\x{{2000}}-\\x{{200A}}\\x{{2028}}\\x{{2029}}\\x{{202F}}\\x{{205F}}\\x{{3000}}]'),
+         false) THEN NULL ELSE 'label' END
+  ], lambda x: x IS NOT NULL) AS reasons
+  FROM r)
+SELECT run_id, len(reasons) = 0 AS valid, reasons FROM checked
+"""
