@@ -42,6 +42,12 @@ class NaiveBayesModel:
     classes: DataFrame          # label, n_lines, total, log_prior, log_denom
     features: DataFrame         # feature, label, count, log_num
     settings: dict = field(default_factory=dict)
+    vocabulary: DataFrame | None = None   # feature (distinct)
+
+    def vocab(self) -> DataFrame:
+        if self.vocabulary is None:
+            self.vocabulary = materialise(self.features.select("feature").distinct())
+        return self.vocabulary
 
     @property
     def word_ngrams(self) -> int:
@@ -78,7 +84,8 @@ def train(lines: DataFrame, settings: dict | None = None) -> NaiveBayesModel:
         counts = counts.join(n_lines.select("label"), "label", "left_semi")
     counts = materialise(counts)
     totals = counts.groupBy("label").agg(F.sum("count").alias("total"))
-    vocab_size = counts.select("feature").distinct().count()
+    vocabulary = materialise(counts.select("feature").distinct())
+    vocab_size = vocabulary.count()
     classes = materialise(n_lines.join(totals, "label", "left")
                                  .withColumn("total", F.coalesce("total", F.lit(0)).cast("long")))
     n_total = classes.agg(F.sum("n_lines")).first()[0] or 0
@@ -88,7 +95,7 @@ def train(lines: DataFrame, settings: dict | None = None) -> NaiveBayesModel:
         F.log(F.col("total") + F.lit(float(vocab_size))).alias("log_denom"))
     features = counts.withColumn("log_num", F.log(F.col("count") + F.lit(1.0)))
     settings.update({"vocab_size": int(vocab_size), "n_lines": int(n_total)})
-    return NaiveBayesModel(classes, features, settings)
+    return NaiveBayesModel(classes, features, settings, vocabulary)
 
 
 def featurise_text(model: NaiveBayesModel, docs: DataFrame, text_col: str,
@@ -152,8 +159,8 @@ def predict(model: NaiveBayesModel, docs: DataFrame, id_cols: list[str]) -> Data
         occurrences = occurrences.groupBy(*id_cols, "feature").agg(F.count(F.lit(1)).alias("_occ"))
     else:
         occurrences = occurrences.withColumn("_occ", F.lit(1).cast("long"))
-    vocab = model.features.select("feature").distinct()
-    known = materialise(lookup_join(occurrences, vocab, "feature", how="left_semi"))
+    known = materialise(lookup_join(occurrences, model.vocab(), "feature", how="left_semi",
+                                    materialised=True))
     known_k = known.groupBy(*id_cols).agg(F.sum("_occ").alias("_k"))
     doc_k = (docs.select(*id_cols).join(known_k, id_cols, "left")
                  .withColumn("_k", F.coalesce("_k", F.lit(0)).cast("long")))
