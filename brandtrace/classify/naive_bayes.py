@@ -165,12 +165,14 @@ def predict(model: NaiveBayesModel, docs: DataFrame, id_cols: list[str]) -> Data
     doc_k = (docs.select(*id_cols).join(known_k, id_cols, "left")
                  .withColumn("_k", F.coalesce("_k", F.lit(0)).cast("long")))
 
-    matched = (known.join(model.features.select("feature", "label", "log_num"), "feature")
-                    .groupBy(*id_cols, "label")
+    # K travels with the (small) known-feature rows, so the large
+    # (document, label) table never needs another shuffle to meet it.
+    matched = (known.join(known_k, id_cols)
+                    .join(model.features.select("feature", "label", "log_num"), "feature")
+                    .groupBy(*id_cols, "_k", "label")
                     .agg(F.sum(F.col("_occ") * F.col("log_num")).alias("_s")))
     classes = model.classes.select("label", "log_prior", "log_denom")
     scored = (lookup_join(matched, classes, "label")
-              .join(doc_k, id_cols)
               .select(*id_cols, "label",
                       (F.col("log_prior") - F.col("_k") * F.col("log_denom") + F.col("_s"))
                       .alias("score")))
