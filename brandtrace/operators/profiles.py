@@ -174,3 +174,24 @@ def alias_match_baseline(df: DataFrame, registry: DataFrame, key_cols: list[str]
         F.sum(F.when(F.col("alias_merchant") == F.col(CLASS), 1).otherwise(0)).cast("long")
          .alias("correct_rows")
     ).withColumn("accuracy", F.col("correct_rows") / F.col("rows"))
+
+
+def registry_active_coverage(df: DataFrame, registry: DataFrame) -> DataFrame:
+    """Per registered merchant label: rows booked before listing or after delisting.
+
+    Transactions are matched to the registry by exact name (a small,
+    size-checked lookup); a label with dated rows outside its merchant's
+    listed_on..delisted_on window points at a stale or wrong label.
+    """
+    window = registry.select(F.col("merchant_name").alias(CLASS), "listed_on", "delisted_on")
+    rows = df.where(F.col(CLASS).isNotNull() & F.col("tr_date").isNotNull()).select(CLASS, "tr_date")
+    joined = lookup_join(rows, window, CLASS)
+
+    def count_if(cond):
+        return F.sum(F.when(cond, 1).otherwise(0)).cast("long")
+
+    return joined.groupBy(CLASS).agg(
+        F.count(F.lit(1)).alias("rows"),
+        count_if(F.col("tr_date") < F.col("listed_on")).alias("before_listing"),
+        count_if(F.col("delisted_on").isNotNull() & (F.col("tr_date") > F.col("delisted_on")))
+         .alias("after_delisting"))

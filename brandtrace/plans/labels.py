@@ -54,6 +54,12 @@ def alias_match_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
                                          [tables.ROW_KEY])
 
 
+def registry_active_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows of each registered merchant booked outside its listing window."""
+    return profiles.registry_active_coverage(tables.transactions(spark, data_dir),
+                                             tables.merchant_registry(spark, data_dir))
+
+
 def read_training_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Labelled lines parsed into their labels and text."""
     return corpus.parse_lines(tables.labelled_lines(spark, data_dir))
@@ -73,6 +79,15 @@ def corpus_label_stats(spark: SparkSession, data_dir: str,
 
 
 # Reference SQL (DuckDB) for the deterministic jobs above.
+REGISTRY_ACTIVE_COVERAGE_SQL = """
+SELECT t.tr_merchant, count(*) AS rows,
+       count(*) FILTER (WHERE t.tr_date < r.listed_on) AS before_listing,
+       count(*) FILTER (WHERE r.delisted_on IS NOT NULL AND t.tr_date > r.delisted_on) AS after_delisting
+FROM card_transactions t JOIN merchant_registry r ON r.merchant_name = t.tr_merchant
+WHERE t.tr_date IS NOT NULL
+GROUP BY t.tr_merchant
+"""
+
 ENCODE_LABEL_SQL = r"""
 SELECT DISTINCT tr_merchant,
        '__label__' || regexp_replace(tr_merchant, '[\t\n\v\f\r ]+', '-', 'g') AS label
