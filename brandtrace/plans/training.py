@@ -6,7 +6,7 @@ import json
 import re
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from brandtrace.classify import features as FT
@@ -83,6 +83,19 @@ def naive_bayes_predict(spark: SparkSession, data_dir: str) -> DataFrame:
     return predicted.select("request_id", "label", L.decode_label("label").alias("merchant"))
 
 
+def prediction_mix_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of each month's scoring requests per predicted merchant (a drift view)."""
+    model, _ = train_default(spark, data_dir)
+    requests = tables.scoring_requests(spark, data_dir)
+    predicted = score_requests(model, requests.select("request_id", "input"))
+    monthly = (requests.select("request_id", F.trunc(F.to_date("received_at"), "month").alias("month"))
+                       .join(predicted, "request_id")
+                       .groupBy("month", L.decode_label("label").alias("merchant"))
+                       .agg(F.count(F.lit(1)).alias("requests")))
+    per_month = Window.partitionBy("month")
+    return monthly.withColumn("share", F.col("requests") / F.sum("requests").over(per_month))
+
+
 def train_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per label: training lines and the share of them the fitted model gets right."""
     model, lines = train_default(spark, data_dir)

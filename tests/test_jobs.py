@@ -76,3 +76,15 @@ def test_upsert_equals_dedupe_of_whole_feed(spark, small_dir, scratch):
     merged = transactions.upsert_transactions(spark, small_dir, table_root=f"{scratch}/table")
     whole = transactions.dedupe_transactions(spark, small_dir)
     assert _multiset(merged, RAW_COLUMNS) == _multiset(whole, RAW_COLUMNS)
+
+
+def test_prediction_mix_shares(spark, small_dir):
+    from brandtrace.plans import training
+
+    mix = training.prediction_mix_by_month(spark, small_dir).collect()
+    months = {}
+    for r in mix:
+        months.setdefault(r.month, []).append(r)
+    for rows in months.values():
+        assert abs(sum(r.share for r in rows) - 1.0) < 1e-9
+    assert sum(r.requests for r in mix) == tables.scoring_requests(spark, small_dir).count()
