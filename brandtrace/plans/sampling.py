@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from brandtrace.operators import classes, sampling, splits
-from brandtrace.sources import tables
+from brandtrace.session import work_dir
+from brandtrace.sources import sinks, tables
 from brandtrace.sources.schemas import RAW_COLUMNS
 from brandtrace.sources.tables import ROW_KEY
 
@@ -61,10 +62,18 @@ def class_percentile(spark: SparkSession, data_dir: str, seed: int = 42) -> Data
     return ranked.select("tr_id", "tr_received", "tr_merchant", "class_percentile")
 
 
-def stratified_split(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
-    """Train / valid label for every labelled row."""
+def stratified_split(spark: SparkSession, data_dir: str, seed: int = 42,
+                     out_path: str | None = None) -> DataFrame:
+    """Train / valid label for every labelled row, written once partitioned by split.
+
+    ``<out>/split=train`` and ``<out>/split=valid`` are the two parts; the
+    rows are returned as read back from them.
+    """
+    path = out_path or work_dir(spark, "split")
     split = splits.stratified_split(_labelled(spark, data_dir), KEY, seed=seed)
-    return split.select("tr_id", "tr_received", "tr_merchant", "split")
+    sinks.overwrite_path(split.select("tr_id", "tr_received", "tr_merchant", "split"), path,
+                         partition_by=["split"])
+    return spark.read.parquet(path).select("tr_id", "tr_received", "tr_merchant", "split")
 
 
 def sample_fixed(spark: SparkSession, data_dir: str, k: int = 1000, seed: int = 42) -> DataFrame:

@@ -139,8 +139,13 @@ def resolve_run_params(spark: SparkSession, data_dir: str) -> DataFrame:
     return runs.resolve_run_params(tables.training_runs(spark, data_dir))
 
 
-def validate_training_runs(spark: SparkSession, data_dir: str) -> DataFrame:
-    return runs.validate_training_runs(tables.training_runs(spark, data_dir))
+def validate_training_runs(spark: SparkSession, data_dir: str,
+                           quarantine_path: str | None = None) -> DataFrame:
+    """Reasons each run cannot be trained; invalid runs are also written to a quarantine table."""
+    training_runs = tables.training_runs(spark, data_dir)
+    sinks.overwrite_path(runs.invalid_runs(training_runs),
+                         quarantine_path or work_dir(spark, "invalid-runs"))
+    return runs.validate_training_runs(training_runs)
 
 
 def _local_model_path(model_root: str, model_file_name: str) -> str:
