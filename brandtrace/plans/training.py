@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 import re
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -175,34 +176,53 @@ def _training_groups(valid: DataFrame) -> dict[str, list]:
     return groups
 
 
+def _for_each_group(groups: dict[str, list], fit, workers: int = 4) -> list:
+    """Run ``fit(settings, runs)`` for every settings group, a few groups at a time.
+
+    Each group is a separate set of Spark jobs; submitting them from a few
+    driver threads keeps the cluster busy while small groups finish.
+    """
+    items = [(json.loads(key), group) for key, group in groups.items()]
+    with ThreadPoolExecutor(max_workers=max(1, min(workers, len(items) or 1))) as pool:
+        results = list(pool.map(lambda item: fit(*item), items))
+    return [frame for frames in results for frame in frames]
+
+
+def _union_all(frames: list[DataFrame]) -> DataFrame:
+    out = frames[0]
+    for more in frames[1:]:
+        out = out.unionByName(more)
+    return out
+
+
 def train_from_run_settings(spark: SparkSession, data_dir: str,
                             model_root: str | None = None) -> DataFrame:
     """Train one classifier per valid run on the corpus and save it at its model file."""
     root = model_root or work_dir(spark, "run-models")
     valid = runs.valid_runs(tables.training_runs(spark, data_dir))
     raw_lines = tables.labelled_lines(spark, data_dir)
-    results = []
-    for key, group in _training_groups(valid).items():
-        settings = json.loads(key)
+
+    def fit(settings: dict, group: list) -> list[DataFrame]:
         lines = parsed_features(raw_lines, LINE_KEYS, settings["label"], settings["word_ngrams"],
                                 settings["min_count"], settings["minn"], settings["maxn"])
         lines = NB.materialise_lines(lines)
         model = NB.train(lines, settings)
         summary = NB.line_accuracy(model, lines, LINE_KEYS)
+        out = []
         for row in group:
             NB.save(model, _local_model_path(root, row["model_file"]))
-            results.append(summary.select(F.lit(row["run_id"]).alias("run_id"),
-                                          F.lit(row["model_file"]).alias("model_file"),
-                                          "n_labels", "n_lines", "train_accuracy"))
+            out.append(summary.select(F.lit(row["run_id"]).alias("run_id"),
+                                      F.lit(row["model_file"]).alias("model_file"),
+                                      "n_labels", "n_lines", "train_accuracy"))
+        return out
+
+    results = _for_each_group(_training_groups(valid), fit)
     runs_dir = f"{root}/runs"
     sinks.overwrite_path(valid, f"{runs_dir}/settings")
     if not results:
         return spark.createDataFrame([], "run_id string, model_file string, n_labels bigint, "
                                          "n_lines bigint, train_accuracy double")
-    out = results[0]
-    for more in results[1:]:
-        out = out.unionByName(more)
-    sinks.overwrite_path(out, f"{runs_dir}/results")
+    sinks.overwrite_path(_union_all(results), f"{runs_dir}/results")
     return spark.read.parquet(f"{runs_dir}/results")
 
 
@@ -282,26 +302,24 @@ def evaluate_training_runs(spark: SparkSession, data_dir: str, run_root: str | N
     root = run_root or work_dir(spark, "runs")
     prepared = _read_prepared(spark, data_dir)
     valid = runs.valid_runs(tables.training_runs(spark, data_dir))
-    results = []
-    for key, group in _training_groups(valid).items():
-        settings = json.loads(key)
+
+    def fit(settings: dict, group: list) -> list[DataFrame]:
         model = fit_on_split(prepared, settings)
-        pairs = predict_split(model, prepared)
-        summary = metrics.accuracy_summary(metrics.class_accuracy(pairs))
+        summary = metrics.accuracy_summary(metrics.class_accuracy(predict_split(model, prepared)))
         first = group[0]["run_id"]
         _record_run(spark, root, first, settings, summary)
         stored = spark.read.json(f"{root}/{first}/metrics")
+        out = []
         for row in group:
             NB.save(model, _local_model_path(f"{root}/models", row["model_file"]))
-            results.append(stored.select(F.lit(row["run_id"]).alias("run_id"),
-                                         *metrics.METRIC_COLUMNS))
+            out.append(stored.select(F.lit(row["run_id"]).alias("run_id"), *metrics.METRIC_COLUMNS))
+        return out
+
+    results = _for_each_group(_training_groups(valid), fit)
     if not results:
         return spark.createDataFrame([], "run_id string, " + ", ".join(
             f"{c} double" for c in metrics.METRIC_COLUMNS))
-    out = results[0]
-    for more in results[1:]:
-        out = out.unionByName(more)
-    return out
+    return _union_all(results)
 
 
 def train_softmax_classifier(spark: SparkSession, data_dir: str, num_features: int = 1 << 12,
