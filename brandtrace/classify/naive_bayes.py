@@ -89,12 +89,13 @@ def train(lines: DataFrame, settings: dict | None = None) -> NaiveBayesModel:
     classes = materialise(n_lines.join(totals, "label", "left")
                                  .withColumn("total", F.coalesce("total", F.lit(0)).cast("long")))
     n_total = classes.agg(F.sum("n_lines")).first()[0] or 0
-    classes = classes.select(
+    classes = materialise(classes.select(
         "label", "n_lines", "total",
         F.log(F.col("n_lines") / F.lit(float(max(n_total, 1)))).alias("log_prior"),
-        F.log(F.col("total") + F.lit(float(vocab_size))).alias("log_denom"))
+        F.log(F.col("total") + F.lit(float(vocab_size))).alias("log_denom")))
     features = counts.withColumn("log_num", F.log(F.col("count") + F.lit(1.0)))
-    settings.update({"vocab_size": int(vocab_size), "n_lines": int(n_total)})
+    settings.update({"vocab_size": int(vocab_size), "n_lines": int(n_total),
+                     "n_classes": int(classes.count())})
     return NaiveBayesModel(classes, features, settings, vocabulary)
 
 
@@ -118,7 +119,9 @@ _BEST_SCHEMA = T.StructType([
 def _baseline_winners(model: NaiveBayesModel, ks: DataFrame) -> DataFrame:
     """For each distinct K: the best class among all classes, ignoring feature matches."""
     spark = ks.sparkSession
-    n_classes = model.classes.count()
+    n_classes = int(model.settings.get("n_classes", -1))
+    if n_classes < 0:
+        n_classes = model.classes.count()
     if n_classes > MAX_CLASSES:
         raise ValueError(f"{n_classes} classes exceed the limit of {MAX_CLASSES}")
     table = model.classes.select("label", "log_prior", "log_denom").orderBy("label").toPandas()
@@ -172,7 +175,9 @@ def predict(model: NaiveBayesModel, docs: DataFrame, id_cols: list[str]) -> Data
                     .groupBy(*id_cols, "_k", "label")
                     .agg(F.sum(F.col("_occ") * F.col("log_num")).alias("_s")))
     classes = model.classes.select("label", "log_prior", "log_denom")
-    scored = (lookup_join(matched, classes, "label")
+    if int(model.settings.get("n_classes", MAX_CLASSES + 1)) <= MAX_CLASSES:
+        classes = F.broadcast(classes)
+    scored = (matched.join(classes, "label")
               .select(*id_cols, "label",
                       (F.col("log_prior") - F.col("_k") * F.col("log_denom") + F.col("_s"))
                       .alias("score")))
