@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from brandtrace.functions import labels as L
 from brandtrace.functions import patterns as P
 from brandtrace.functions import text as X
+from brandtrace.functions import times as T
 from brandtrace.operators.classes import CLASS
 from brandtrace.operators.joins import lookup_join
 
@@ -127,7 +128,7 @@ def registry_coverage(df: DataFrame, registry: DataFrame) -> DataFrame:
 
 def late_transactions(df: DataFrame, allowed_lag_days: float = 2.0) -> DataFrame:
     """Per booking month: rows, rows received later than the allowed lag, largest lag."""
-    day_start = F.to_timestamp(F.col("tr_date"))
+    day_start = T.utc_midnight("tr_date")
     lag_seconds = (F.unix_micros(F.col("tr_received")) - F.unix_micros(day_start)) / 1e6
     rows = (df.where(F.col("tr_date").isNotNull())
               .select(F.trunc("tr_date", "month").alias("month"), lag_seconds.alias("_lag")))

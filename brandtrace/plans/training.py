@@ -15,6 +15,7 @@ from brandtrace.classify import naive_bayes as NB
 from brandtrace.classify import softmax
 from brandtrace.functions import labels as L
 from brandtrace.functions import text as X
+from brandtrace.functions import times as UTC
 from brandtrace.operators import corpus, metrics, runs
 from brandtrace.plans import datasets, storage
 from brandtrace.session import work_dir
@@ -89,7 +90,7 @@ def prediction_mix_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     model, _ = train_default(spark, data_dir)
     requests = tables.scoring_requests(spark, data_dir)
     predicted = score_requests(model, requests.select("request_id", "input"))
-    monthly = (requests.select("request_id", F.trunc(F.to_date("received_at"), "month").alias("month"))
+    monthly = (requests.select("request_id", F.trunc(UTC.utc_date("received_at"), "month").alias("month"))
                        .join(predicted, "request_id")
                        .groupBy("month", L.decode_label("label").alias("merchant"))
                        .agg(F.count(F.lit(1)).alias("requests")))
