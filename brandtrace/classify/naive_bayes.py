@@ -35,6 +35,8 @@ from brandtrace.functions import text as X
 from brandtrace.operators.joins import lookup_join, materialise
 
 MAX_CLASSES = 1_000_000
+# (feature, label) rows of a model that may be broadcast when scoring.
+MAX_BROADCAST_PAIRS = 2_000_000
 
 
 @dataclass
@@ -95,7 +97,7 @@ def train(lines: DataFrame, settings: dict | None = None) -> NaiveBayesModel:
         F.log(F.col("total") + F.lit(float(vocab_size))).alias("log_denom")))
     features = counts.withColumn("log_num", F.log(F.col("count") + F.lit(1.0)))
     settings.update({"vocab_size": int(vocab_size), "n_lines": int(n_total),
-                     "n_classes": int(classes.count())})
+                     "n_classes": int(classes.count()), "n_pairs": int(counts.count())})
     return NaiveBayesModel(classes, features, settings, vocabulary)
 
 
@@ -156,6 +158,7 @@ def predict(model: NaiveBayesModel, docs: DataFrame, id_cols: list[str]) -> Data
     pair meets the model's rows for that feature once. Word n-grams rarely
     repeat, so that extra shuffle is skipped for them.
     """
+    pairs_fit = 0 <= int(model.settings.get("n_pairs", -1)) <= MAX_BROADCAST_PAIRS
     occurrences = (docs.select(*id_cols, F.explode_outer("features").alias("feature"))
                        .where(F.col("feature").isNotNull()))
     if int(model.settings.get("maxn", 0)) > 0:
@@ -164,14 +167,27 @@ def predict(model: NaiveBayesModel, docs: DataFrame, id_cols: list[str]) -> Data
         occurrences = occurrences.withColumn("_occ", F.lit(1).cast("long"))
     known = materialise(lookup_join(occurrences, model.vocab(), "feature", how="left_semi",
                                     materialised=True))
+    if pairs_fit:
+        # With a model table small enough to broadcast, the known-feature rows are
+        # hash-partitioned by document once; the join with the model and both
+        # aggregations then keep that partitioning, so the large
+        # (document, label) table is never shuffled.
+        # An explicit count keeps adaptive execution from merging these small
+        # input partitions, which would leave the heavy join to a few tasks.
+        slots = int(known.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        known = known.repartition(max(slots, known.sparkSession.sparkContext.defaultParallelism),
+                                  *id_cols)
     known_k = known.groupBy(*id_cols).agg(F.sum("_occ").alias("_k"))
     doc_k = (docs.select(*id_cols).join(known_k, id_cols, "left")
                  .withColumn("_k", F.coalesce("_k", F.lit(0)).cast("long")))
 
     # K travels with the (small) known-feature rows, so the large
     # (document, label) table never needs another shuffle to meet it.
+    model_pairs = model.features.select("feature", "label", "log_num")
+    if pairs_fit:
+        model_pairs = F.broadcast(model_pairs)
     matched = (known.join(known_k, id_cols)
-                    .join(model.features.select("feature", "label", "log_num"), "feature")
+                    .join(model_pairs, "feature")
                     .groupBy(*id_cols, "_k", "label")
                     .agg(F.sum(F.col("_occ") * F.col("log_num")).alias("_s")))
     classes = model.classes.select("label", "log_prior", "log_denom")
