@@ -122,3 +122,21 @@ counted AS (
   FROM sizes)
 SELECT tr_merchant, rows, rows - valid_rows AS train_rows, valid_rows FROM counted
 """
+
+MAJORITY_CLASS_BASELINE_SQL = """
+WITH sizes AS (
+  SELECT tr_merchant, count(*) AS rows FROM card_transactions
+  WHERE tr_merchant IS NOT NULL GROUP BY tr_merchant),
+counted AS (
+  SELECT tr_merchant,
+         CASE WHEN rows <= 1 THEN 0 ELSE rows - (17999 * (rows - 1) + 19999) // 20000 END AS valid_rows,
+         rows FROM sizes),
+split AS (SELECT tr_merchant, rows - valid_rows AS train_rows, valid_rows FROM counted),
+top AS (SELECT tr_merchant, valid_rows FROM split ORDER BY train_rows DESC, tr_merchant ASC LIMIT 1),
+totals AS (
+  SELECT sum(train_rows)::BIGINT AS train_rows, sum(valid_rows)::BIGINT AS valid_rows,
+         count(*) FILTER (WHERE valid_rows > 0) AS classes FROM split)
+SELECT top.tr_merchant AS majority_label, totals.train_rows, totals.valid_rows,
+       top.valid_rows::DOUBLE / totals.valid_rows AS accuracy, 1.0::DOUBLE / totals.classes AS avg__acc
+FROM top, totals
+"""
