@@ -70,3 +70,20 @@ def register_external_table(spark: SparkSession, database: str, table: str,
     spark.sql(f"CREATE TABLE IF NOT EXISTS `{database}`.`{table}` "
               f"USING {fmt} LOCATION '{location}'")
     return f"{database}.{table}"
+
+
+def save_bucketed_table(df: DataFrame, database: str, table: str, path: str, key: str,
+                        buckets: int) -> str:
+    """Write ``df`` as an external table at ``path`` bucketed and sorted by ``key``.
+
+    Later joins and aggregations on ``key`` read the buckets in place
+    instead of shuffling the table.
+    """
+    for name in (database, table):
+        if not re.fullmatch(r"[A-Za-z_][A-Za-z0-9_]*", name):
+            raise ValueError(f"not a plain identifier: {name!r}")
+    spark = df.sparkSession
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
+    (df.write.mode("overwrite").format("parquet").option("path", path)
+       .bucketBy(int(buckets), key).sortBy(key).saveAsTable(f"`{database}`.`{table}`"))
+    return f"{database}.{table}"
