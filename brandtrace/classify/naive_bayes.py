@@ -45,6 +45,7 @@ class NaiveBayesModel:
     features: DataFrame         # feature, label, count, log_num
     settings: dict = field(default_factory=dict)
     vocabulary: DataFrame | None = None   # feature (distinct)
+    class_arrays: object = None           # broadcast (labels, log priors, log denominators)
 
     def vocab(self) -> DataFrame:
         if self.vocabulary is None:
@@ -126,10 +127,15 @@ def _baseline_winners(model: NaiveBayesModel, ks: DataFrame) -> DataFrame:
         n_classes = model.classes.count()
     if n_classes > MAX_CLASSES:
         raise ValueError(f"{n_classes} classes exceed the limit of {MAX_CLASSES}")
-    table = model.classes.select("label", "log_prior", "log_denom").orderBy("label").toPandas()
-    shared = spark.sparkContext.broadcast((table["label"].to_numpy(dtype=object),
-                                           table["log_prior"].to_numpy(dtype="float64"),
-                                           table["log_denom"].to_numpy(dtype="float64")))
+    if model.class_arrays is None:
+        # Collected once per model (its size was checked above) and reused by
+        # every later prediction, e.g. each micro-batch of a scoring stream.
+        table = model.classes.select("label", "log_prior", "log_denom").orderBy("label").toPandas()
+        model.class_arrays = spark.sparkContext.broadcast(
+            (table["label"].to_numpy(dtype=object),
+             table["log_prior"].to_numpy(dtype="float64"),
+             table["log_denom"].to_numpy(dtype="float64")))
+    shared = model.class_arrays
 
     def best(batches):
         labels, prior, denom = shared.value
