@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+from brandtrace.operators import splits
 from brandtrace.plans import cleaning, sampling, transactions
+from brandtrace.sources import tables
 
 
 def _plan(df) -> str:
@@ -27,7 +29,8 @@ def test_dedupe_combines_map_side(spark, small_dir):
 
 
 def test_rank_window_is_split_by_chunk(spark, small_dir):
-    plan = _plan(sampling.class_percentile(spark, small_dir))
+    feed = tables.transactions(spark, small_dir, with_row_key=True)
+    plan = _plan(splits.class_percentile(feed, [tables.ROW_KEY], chunk_rows=100))
     window = next(line for line in plan.splitlines() if line.strip().startswith("+- Window")
                   or line.strip().startswith("Window"))
     assert "_chunk" in window
