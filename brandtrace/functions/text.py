@@ -78,11 +78,9 @@ def trim_text(c) -> Column:
     return F.trim(_col(c))
 
 
-def clean_description(c, null_as: str = NULL_TEXT) -> Column:
-    """The cleaned narrative used for training, in the fixed step order."""
-    out = strip_datetimes(c, null_as)
-    out = strip_prices(out)
-    out = strip_parentheses(out)
+def finish_clean(without_prices) -> Column:
+    """The cleaning steps that follow date, time and price removal."""
+    out = strip_parentheses(without_prices)
     out = expand_ampersand(out)
     out = keep_alphanumeric(out)
     out = collapse_whitespace(out)
@@ -90,6 +88,11 @@ def clean_description(c, null_as: str = NULL_TEXT) -> Column:
     return trim_text(out)
 
 
+def clean_description(c, null_as: str = NULL_TEXT) -> Column:
+    """The cleaned narrative used for training, in the fixed step order."""
+    return finish_clean(strip_prices(strip_datetimes(c, null_as)))
+
+
 def words(c) -> Column:
     """Space-separated words of a cleaned text; an empty text has none."""
     text = _col(c)

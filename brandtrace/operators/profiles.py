@@ -33,7 +33,7 @@ def cleaning_impact_by_merchant(df: DataFrame) -> DataFrame:
     steps = (df.where(F.col(CLASS).isNotNull())
                .select(CLASS, DESC, raw.alias("_raw"), no_dates.alias("_no_dates"))
                .withColumn("_no_prices", X.strip_prices("_no_dates"))
-               .withColumn("_clean", X.clean_description(DESC)))
+               .withColumn("_clean", X.finish_clean("_no_prices")))
 
     def flag(cond):
         return F.sum(F.when(cond, 1).otherwise(0)).cast("long")
