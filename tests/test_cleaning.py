@@ -98,3 +98,19 @@ def test_clean_laws_on_real_rows(spark, small_dir):
 def test_clean_plan_stays_in_the_jvm(spark, small_dir):
     plan = cleaning.clean_description(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
     assert "PythonUDF" not in plan and "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_cleaning_impact_counts_each_step(spark, small_dir):
+    from brandtrace.operators import profiles
+    from brandtrace.sources import tables
+
+    tx = tables.transactions(spark, small_dir)
+    got = sorted(tuple(r) for r in profiles.cleaning_impact_by_merchant(tx).collect())
+    raw = F.coalesce(F.col("tr_description"), F.lit("None"))
+    no_dates = X.strip_datetimes("tr_description")
+    direct = (tx.where(F.col("tr_merchant").isNotNull()).groupBy("tr_merchant").agg(
+        F.count(F.lit(1)), F.sum(F.col("tr_description").isNull().cast("long")),
+        F.sum((no_dates != raw).cast("long")),
+        F.sum((X.strip_prices(no_dates) != no_dates).cast("long")),
+        F.sum((X.clean_description("tr_description") == "").cast("long"))))
+    assert got == sorted(tuple(r) for r in direct.collect())
