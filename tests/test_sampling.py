@@ -96,3 +96,11 @@ def test_capped_sample_on_real_rows(spark, small_dir):
             assert k == n[m]
         else:
             assert abs(k - n[m] * rate) <= 5 * (n[m] * rate * (1 - rate)) ** 0.5
+
+
+def test_sample_fixed_on_real_rows(spark, small_dir):
+    feed = spark.read.parquet(f"{small_dir}/card_transactions.parquet")
+    n = Counter(r.tr_merchant for r in feed.select("tr_merchant").collect())
+    picked = Counter(r.tr_merchant for r in
+                     sampling_jobs.sample_fixed(spark, small_dir, k=50).select("tr_merchant").collect())
+    assert picked == {m: min(c, 50) for m, c in n.items()}
