@@ -88,3 +88,14 @@ def test_prediction_mix_shares(spark, small_dir):
     for rows in months.values():
         assert abs(sum(r.share for r in rows) - 1.0) < 1e-9
     assert sum(r.requests for r in mix) == tables.scoring_requests(spark, small_dir).count()
+
+
+def test_prepared_valid_counts_follow_class_size(spark, small_dir, scratch):
+    from brandtrace.operators import splits
+
+    prepared = datasets.prepare_datasets(spark, small_dir, out_path=f"{scratch}/p")
+    per_class = prepared.groupBy("tr_merchant").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.sum((F.col("split") == "valid").cast("long")).alias("valid"))
+    bad = per_class.where(F.col("valid") != splits.valid_count("rows"))
+    assert bad.count() == 0
