@@ -181,14 +181,26 @@ def _for_each_group(groups: dict[str, list], fit, workers: int = 4) -> list:
     """Run ``fit(settings, runs)`` for every settings group, a few groups at a time.
 
     Each group is a separate set of Spark jobs; submitting them from a few
-    driver threads keeps the cluster busy while small groups finish.
+    driver threads keeps the cluster busy while small groups finish. With a
+    small driver heap (under 4 GiB) the groups run one at a time.
     """
     items = [(json.loads(key), group) for key, group in groups.items()]
+    if _driver_memory_gib() < 4:
+        workers = 1
     with ThreadPoolExecutor(max_workers=max(1, min(workers, len(items) or 1))) as pool:
         results = list(pool.map(lambda item: fit(*item), items))
     return [frame for frames in results for frame in frames]
 
 
+def _driver_memory_gib() -> float:
+    """The driver heap of the active session in GiB (Spark's default is 1g)."""
+    spark = SparkSession.getActiveSession()
+    text = (spark.sparkContext.getConf().get("spark.driver.memory", "1g") if spark else "1g").lower()
+    units = {"k": 1 / 1024 ** 2, "m": 1 / 1024, "g": 1.0, "t": 1024.0}
+    match = re.fullmatch(r"(\d+(?:\.\d+)?)([kmgt])b?", text.strip())
+    return float(match.group(1)) * units[match.group(2)] if match else 1.0
+
+
 def _union_all(frames: list[DataFrame]) -> DataFrame:
     out = frames[0]
     for more in frames[1:]:
