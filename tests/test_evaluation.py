@@ -42,3 +42,24 @@ def test_softmax_learns_the_training_lines(spark):
                                  "id long, features array<string>")
     got = {r.id: r.label for r in softmax.predict(model, docs, ["id"]).collect()}
     assert got == {1: "__label__B", 2: "__label__C", 3: "__label__A"}
+
+
+def test_one_saved_model_per_valid_run(spark, data_root, scratch):
+    import os
+
+    from brandtrace.classify import naive_bayes as NB
+    from brandtrace.operators import runs
+    from brandtrace.sources import tables
+
+    tiny = os.path.join(data_root, "sf0.001")
+    out = training.train_from_run_settings(spark, tiny, model_root=scratch).collect()
+    valid = runs.valid_runs(tables.training_runs(spark, tiny)).select("run_id").collect()
+    assert sorted(r.run_id for r in out) == sorted(r.run_id for r in valid)
+    for r in out:
+        if r.n_lines == 0:
+            # Every label fell below the run's minimum line count: an empty model.
+            assert r.n_labels == 0 and r.train_accuracy is None
+        else:
+            assert 0.0 <= r.train_accuracy <= 1.0 and r.n_labels > 0
+        stored = training._local_model_path(scratch, r.model_file)
+        assert NB.load(spark, stored).classes.count() == r.n_labels
