@@ -19,8 +19,12 @@ from pyspark.sql import functions as F
 from brandtrace.llm import common
 
 WHITE_SPACE = " \t\n\x0b\x0c\r"
-STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+STATE_STORE = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    # Many small stores would otherwise each reserve megabytes of disk.
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
+}
 
 
 def without_white_space(text: Column) -> Column:
@@ -48,8 +52,9 @@ def seen_digests(entries: DataFrame) -> DataFrame:
     stream = spark.readStream.schema(entries.schema).parquet(feed)
     counted = stream.groupBy("_digest").agg(F.count("*").alias("seen"), F.min("_entry").alias("first_entry"))
 
-    before = spark.conf.get(STATE_STORE, None)
-    spark.conf.set(STATE_STORE, ROCKSDB)
+    before = {key: spark.conf.get(key, None) for key in STATE_STORE}
+    for key, value in STATE_STORE.items():
+        spark.conf.set(key, value)
     try:
         # A batch that is tried again overwrites its own folder.
         (counted.writeStream.outputMode("update").option("checkpointLocation", state)
@@ -57,10 +62,8 @@ def seen_digests(entries: DataFrame) -> DataFrame:
          .foreachBatch(lambda rows, batch: rows.write.mode("overwrite").parquet(f"{out}/batch={batch}"))
          .start().awaitTermination())
     finally:
-        if before is None:
-            spark.conf.unset(STATE_STORE)
-        else:
-            spark.conf.set(STATE_STORE, before)
+        for key, value in before.items():
+            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
     schema = "_digest string, seen long, first_entry long"
     if entries.isEmpty():  # no batch ran
         return spark.createDataFrame([], schema)
