@@ -76,7 +76,7 @@ def votes(docs: DataFrame) -> DataFrame:
 
 def spans(docs: DataFrame) -> DataFrame:
     """Verified places: ``doc_id, text_key, label, exact, start, cover``; start counts words from 0."""
-    found = votes(docs)
+    found = common.stored(votes(docs), "license-votes")
     phrases = found.filter(F.col("exact") & (F.size("ats") == F.col("n_pairs"))).select(
         *KEY, "label", "exact", F.col("diagonal").alias("start"), F.lit(1.0).alias("cover"))
     # A new cluster begins where the next diagonal is further than a gap allows.

@@ -6,8 +6,8 @@ three times its own words; what it can't give goes to the others by weight.
 
 Each source is permuted and cut into blocks. It gives every block once per
 whole pass over its words, and for what then remains of its target a run of
-blocks, the last of them in part; one document more or less brings the sum as
-near to the target as a single document can.
+blocks, the last of them in part; a document or two more or less bring the sum
+nearer to the target.
 
 The blocks are dealt to output shards by a tree: at each node they are halved
 at random, so that the numbers of blocks each source has in the two halves
@@ -31,21 +31,16 @@ WEIGHTS = (5, 2, 1)
 MOST_PASSES = 3
 BLOCK_WORDS = 1_000_000
 SHARD_WORDS = 64_000_000
+CORRECTIONS = 2  # documents by which a source's last pass may be corrected
 SEED = 42
 
 
 def sized(docs: DataFrame) -> DataFrame:
-    """Each document with its size in words: ``doc, text, _entry, source, size, draw``.
-
-    To be stored before use, as ``_entry`` numbers the rows.
-    """
-    text = F.coalesce(docs.text, F.lit(""))
+    """``docs`` as the struct ``doc`` with its ``source``, ``size`` in words and random ``draw``."""
     return docs.select(
-        F.struct(*(docs[f"`{c}`"] for c in docs.columns if c != "text")).alias("doc"),
-        docs.text.alias("text"),
-        F.monotonically_increasing_id().alias("_entry"), F.col("source").cast("string").alias("source"),
-        F.regexp_count(text, F.lit(r"[^\x20\x09-\x0D]+")).cast("long").alias("size"),
-        F.xxhash64(F.lit(SEED), "doc_id", common.text_key(docs.text)).alias("draw"))
+        common.row(docs), F.col("source").cast("string").alias("source"),
+        F.regexp_count(F.coalesce(docs.text, F.lit("")), F.lit(r"[^\x20\x09-\x0D]+")).cast("long").alias("size"),
+        F.xxhash64(F.lit(SEED), "doc_id", "source", common.text_key(docs.text)).alias("draw"))
 
 
 def targets(rows: DataFrame, weights=WEIGHTS, most: int = MOST_PASSES) -> DataFrame:
@@ -80,9 +75,26 @@ def _deal(blocks: DataFrame, depth: int, seed: int) -> DataFrame:
     return blocks
 
 
+def _closer(picked: DataFrame) -> DataFrame:
+    """Add or leave out one document of each source's last pass, if that brings it nearer to its target."""
+    missing = picked.groupBy("source", "part").agg(
+        F.sum(F.when(F.col("extra"), F.col("size")).otherwise(0)).alias("got")).select(
+        "source", (F.col("part") - F.col("got")).alias("missing"))
+    off = F.abs(F.col("size") - F.abs("missing"))
+    swap = (picked.alias("r").join(missing.alias("p"), F.col("r.source").eqNullSafe(F.col("p.source")))
+            .filter((F.col("extra") == (F.col("missing") < 0)) & (off < F.abs("missing")) & (F.col("part") > 0))
+            .groupBy("r.source").agg(F.min(F.struct(off.alias("off"), "draw")).draw.alias("draw"))
+            .select("draw", F.lit(True).alias("swap")))
+    return picked.join(swap, "draw", "left").withColumn(
+        "extra", F.col("extra") != F.coalesce("swap", F.lit(False))).select(picked.columns)
+
+
 def mix(rows: DataFrame, seed: int = SEED) -> tuple[DataFrame, DataFrame]:
-    """The drawn copies ``(_entry, copy, shard)`` of ``sized`` rows, and the sources' targets."""
-    rows = rows.select("_entry", "source", "size", "draw")
+    """The drawn copies ``(draw, copy, shard)`` of ``sized`` rows, and the sources' targets.
+
+    Rows with one ``draw`` are copies of each other and are drawn together.
+    """
+    rows = common.stored(rows.groupBy("draw", "source").agg(F.sum("size").alias("size")), "mixing-sizes")
     plan = common.stored(targets(rows), "mixing-targets")
     words = plan.agg(F.sum("source_size")).first()[0] or 0
     depth = math.ceil(math.log2(max(words / SHARD_WORDS, 1)))
@@ -103,30 +115,21 @@ def mix(rows: DataFrame, seed: int = SEED) -> tuple[DataFrame, DataFrame]:
     inside = F.col("room") >= F.col("words")
     whole = dealt.alias("r").join(blocks.filter(inside | (F.col("room") <= 0)).alias("p"), same_block).select(
         "r.*", (F.col("p.part") > 0) & (F.col("room") > 0))
-    before = Window.partitionBy("source").orderBy("draw", "_entry").rowsBetween(Window.unboundedPreceding, -1)
+    before = Window.partitionBy("source").orderBy("draw").rowsBetween(Window.unboundedPreceding, -1)
     cut = dealt.alias("r").join(blocks.filter(~inside & (F.col("room") > 0)).alias("p"), same_block).select(
         "r.*", "room").select(*dealt.columns, (
             F.coalesce(F.sum("size").over(before), F.lit(0)) + F.col("size") / 2 <= F.col("room")))
     picked = common.stored(whole.union(cut).toDF(*dealt.columns, "extra"), "mixing-picks")
-
-    # One document more or less, if that brings a source nearer to its target.
-    missing = picked.groupBy("source", "part").agg(
-        F.sum(F.when(F.col("extra"), F.col("size")).otherwise(0)).alias("got")).select(
-        "source", (F.col("part") - F.col("got")).alias("missing"))
-    off = F.abs(F.col("size") - F.abs("missing"))
-    swap = (picked.alias("r").join(missing.alias("p"), same_source)
-            .filter((F.col("extra") == (F.col("missing") < 0)) & (off < F.abs("missing")) & (F.col("r.part") > 0))
-            .groupBy("r.source").agg(F.min(F.struct(off.alias("off"), "draw", "_entry"))._entry.alias("_entry"))
-            .select("_entry", F.lit(True).alias("swap")))
-    copies = F.col("passes") + (F.col("extra") != F.coalesce("swap", F.lit(False))).cast("int")
-    copies = picked.join(swap, "_entry", "left").select(
-        "_entry", "source", "block", F.explode(F.expr("sequence(1, 4)")).alias("copy"), copies.alias("copies")).filter(
-        "copy <= copies")
+    for _ in range(CORRECTIONS):
+        picked = common.stored(_closer(picked), "mixing-picks")
+    copies = picked.select(
+        "draw", "source", "block", F.explode(F.expr("sequence(1, 4)")).alias("copy"),
+        (F.col("passes") + F.col("extra").cast("int")).alias("copies")).filter("copy <= copies")
 
     every = blocks.select("source", "block", F.explode(F.sequence(F.lit(1), F.col("passes").cast("int") + 1)).alias("copy"))
     shards = _deal(every, depth, seed)
     drawn = copies.alias("r").join(shards.alias("p"), same_block & (F.col("r.copy") == F.col("p.copy"))).select(
-        "_entry", "r.copy", "shard")
+        "draw", "r.copy", "shard")
     return drawn, plan.select("source", "source_size", "target")
 
 
@@ -136,23 +139,22 @@ def mixed_documents(docs: DataFrame) -> DataFrame:
     ``mix_shard`` and ``mix_copy`` are added; columns of ``docs`` with these names are replaced.
     """
     docs = docs.drop("mix_shard", "mix_copy")
-    rows = common.stored(sized(docs), "mixing-rows")
+    rows = sized(docs)
     drawn, _ = mix(rows)
     # A shard is spread over several tasks, as it may be large.
-    return (rows.join(drawn, "_entry")
-            .repartition("shard", F.pmod("draw", F.lit(16)))
+    return (rows.select("doc", "draw").join(drawn, "draw")
+            .repartition("shard", F.pmod("draw", F.lit(64)))
             .sortWithinPartitions("shard", F.xxhash64("draw", "copy"))
-            .select(*(F.col("text") if c == "text" else F.col(f"doc.`{c}`") for c in docs.columns),
-                    F.col("shard").alias("mix_shard"), F.col("copy").alias("mix_copy")))
+            .select("doc.*", F.col("shard").alias("mix_shard"), F.col("copy").alias("mix_copy")))
 
 
 def report_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every document its words, its source's target and the words the mix takes from it."""
     docs = common.read(spark, data_dir, "documents").select("doc_id", "source", "text")
-    rows = common.stored(sized(docs).drop("text"), "mixing-sizes")
+    rows = common.stored(sized(docs).withColumn("doc_id", F.col("doc.doc_id")).drop("doc"), "mixing-documents")
     drawn, plan = mix(rows)
-    taken = drawn.groupBy("_entry").agg(F.count("*").alias("copies"))
-    return (rows.join(taken, "_entry", "left").alias("r")
+    taken = drawn.groupBy("draw").agg(F.count("*").alias("copies"))
+    return (rows.join(taken, "draw", "left").alias("r")
             .join(plan.alias("p"), F.col("r.source").eqNullSafe(F.col("p.source")))
-            .select("doc.doc_id", "size", "source_size", "target",
+            .select("doc_id", "size", "source_size", "target",
                     (F.col("size") * F.coalesce("copies", F.lit(0))).cast("long").alias("taken")))
