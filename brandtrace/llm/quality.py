@@ -98,9 +98,13 @@ class QualityModel:
         return out
 
     def _fit(self, x, y, rng):
+        if not len(y):  # nothing to learn from: every text scores one half
+            x = np.zeros((1, x.shape[1]), np.float32)
         self.mean, self.scale = x.mean(axis=0), x.std(axis=0) + 1e-6
         self.layers = [rng.normal(0, x.shape[1] ** -0.5, (x.shape[1], HIDDEN)), np.zeros(HIDDEN),
                        rng.normal(0, HIDDEN ** -0.5, HIDDEN), np.zeros(1)]
+        if not len(y):
+            self.layers = [np.zeros_like(p) for p in self.layers]
         self.temperature = 1.0
         aside = np.arange(len(y)) % 5 == 4
         train, first, second, step = np.flatnonzero(~aside), 0.0, 0.0, 0
