@@ -1,107 +1,82 @@
 """Regular expressions that find dates, times and prices in narratives.
 
-They run inside Spark's ``regexp_replace`` (Java regex), so the whole cleaning
-stays in generated JVM code with no Python in the plan.
-
-The date and time patterns are case-insensitive and Unicode-aware: a digit is
-any Unicode decimal digit, a word character is any letter, number or
-underscore, and white space is the full Unicode set (Java's own ``\\d``,
-``\\w`` and ``\\s`` are ASCII-only, so the classes are spelled out).
-``(?d)`` makes ``$`` mean "end, or before a final line feed".
-
-Matching is leftmost, greedy with backtracking and non-overlapping; guard
-characters around dates are consumed with the date, so ``REF20210304X``
-loses ``F`` and ``X`` too.
+They run inside Spark's ``regexp_replace`` (Java regex), so all cleaning stays
+in generated JVM code. Each is put together from small parts by the helpers
+below. Dates and times ignore case and know the digits, letters and white space
+of all scripts, which Java's own ``\\d``, ``\\w`` and ``\\s`` do not.
+
+A date takes one guard character on each side with it: ``REF20210304X`` loses
+``F`` and ``X`` too. Times have no guards. Nothing is checked against a calendar.
 """
 
-# Character classes.
-DIGIT = r"\p{Nd}"
-NON_DIGIT = r"\P{Nd}"
-NON_WORD = r"[^\p{L}\p{N}_]"
-SPACE_CHARS = r"\t\n\x0B\f\r\x1C-\x1F \x85\xA0\u1680\u2000-\u200A\u2028\u2029\u202F\u205F\u3000"
-SPACE = "[" + SPACE_CHARS + "]"
-
-FLAGS = "(?iud)"
-
-# --- numeric dates: Y-M-D, Y-D-M, D-M-Y, M-D-Y with one separator used twice --
-NUM_DAY = "(?:[0-3]?" + DIGIT + ")"
-NUM_MONTH = "(?:11|12|10|0?[1-9])"
-NUM_YEAR = "(?:(?:19|20)" + DIGIT + DIGIT + ")"
-
-
-def _separator(name: str) -> str:
-    # One of / - . _ or nothing; \k<name> repeats the same choice later.
-    return "(?<" + name + r">[/\-._]?)"
-
-
-def _again(name: str) -> str:
-    return r"\k<" + name + ">"
-
-
-NUMERIC_DATE = (
-    "(?:^|" + NON_DIGIT + ")"
-    "(?:"
-    "(?:" + NUM_YEAR + _separator("sa") + NUM_MONTH + _again("sa") + NUM_DAY + ")"
-    "|(?:" + NUM_YEAR + _separator("sb") + NUM_DAY + _again("sb") + NUM_MONTH + ")"
-    "|(?:" + NUM_DAY + _separator("sc") + NUM_MONTH + _again("sc") + NUM_YEAR + ")"
-    "|(?:" + NUM_MONTH + _separator("sd") + NUM_DAY + _again("sd") + NUM_YEAR + ")"
-    ")"
-    "(?:" + NON_DIGIT + "|$)"
-)
-
-# --- dates written with words ----------------------------------------------
-# Day forms, including the misspelt ordinal "nineth" (and not "ninth").
-DAY_WORDS = "first|second|third|fourth|fifth|sixth|seventh|eighth|nineth"
-WORDY_DAY = (
-    "(?:(?:[23]?1st|2{1,2}nd|" + DIGIT + "{1,2}th|2?3rd|" + DAY_WORDS + ")"
-    "|(?:[0123]?" + DIGIT + "))"
-)
-# Month names, then their short forms, with "sept" after "sep".
-MONTH = ("(?:january|february|march|april|may|june|july|august|september|october"
-         "|november|december|jan|feb|mar|apr|may|jun|jul|aug|sep|sept|oct|nov|dec)")
-# Two or three digits, four digits starting 1 or 2, or an apostrophe and two digits.
-YEAR = "(?:(?:[12]?" + DIGIT + "|')?" + DIGIT + DIGIT + ")"
-YEAR_4 = "(?:[12]" + DIGIT + DIGIT + DIGIT + ")"
-# One of space . - \ / , or the word "of", with optional white space around it.
-DELIM = "(?:" + SPACE + "*(?:[" + SPACE_CHARS + r".\-\\/,]|of)" + SPACE + "*)"
-
-WORDY_DATE = (
-    "(?:^|" + NON_WORD + ")"
-    "(?:"
-    "(?:(?:" + YEAR_4 + DELIM + ")?"
-    "(?:(?:" + WORDY_DAY + DELIM + MONTH + ")|(?:" + MONTH + DELIM + WORDY_DAY + "))"
-    "(?:" + DELIM + YEAR + ")?)"
-    "|(?:" + MONTH + DELIM + YEAR + ")"
-    "|(?:" + WORDY_DAY + MONTH + YEAR + ")"
-    "|(?:" + WORDY_DAY + MONTH + YEAR_4 + ")"
-    "|(?:xx" + DELIM + "xx" + DELIM + YEAR_4 + ")"
-    ")"
-    "(?:$|" + NON_WORD + ")"
-)
-
-# --- clock times: 0-59, one of : . h, 00-59, optional :00-59, optional am/pm --
-TIME = (
-    "(?:[0-5]?" + DIGIT + "(?::|\\.|h)[0-5]" + DIGIT
-    + "(?::[0-5]" + DIGIT + ")?"
-    + "(?:" + SPACE + "*[ap]\\.?m\\.?)?)"
-)
-
-# Time around a wordy date, time around a numeric date, or a time alone.
-DATETIME = (
-    "(?:" + TIME + "?" + WORDY_DATE + TIME + "?"
-    + "|" + TIME + "?" + NUMERIC_DATE + TIME + "?)"
-    + "|(?:" + TIME + ")"
-)
-
-STRIP_NUMERIC_DATES = FLAGS + NUMERIC_DATE
-STRIP_WORDY_DATES = FLAGS + WORDY_DATE
-STRIP_TIMES = FLAGS + TIME
-STRIP_DATETIMES = FLAGS + DATETIME
-
-# --- prices: a decimal amount followed by gbp or %; case-sensitive, ASCII ----
-PRICE = r"(?:(?:\d+\.)*\d+,\d+|\d+\.\d+)[/\s]*(?:gbp|%)"
-
-# --- the remaining cleaning steps (ASCII classes) ---------------------------
-NON_ALPHANUMERIC_RUN = r"[^a-zA-Z0-9]+"
+
+def one_of(*options: str) -> str:
+    """The first option that lets the whole pattern match."""
+    return f"(?:{'|'.join(options)})"
+
+
+def maybe(*parts: str) -> str:
+    return f"(?:{''.join(parts)})?"
+
+
+def guarded(inner: str, guard: str) -> str:
+    """``inner`` with one character of ``guard``, or an end of the text, on each side."""
+    return one_of("^", guard) + inner + one_of(guard, "$")
+
+
+D = r"\p{Nd}"
+BLANKS = r"\t-\r\x1C-\x20\x85\xA0\u1680\u2000-\u200A\u2028\u2029\u202F\u205F\u3000"
+BLANK = f"[{BLANKS}]"
+
+# Ignore case, in all scripts; "$" is the end or stands before a final line feed.
+ALL_SCRIPTS = "(?iud)"
+
+# Numeric dates: the year first or last, day and month in either order, and
+# between them twice the same separator or none.
+NUMBERS = {"year": f"(?:19|20){D}{{2}}", "month": one_of("1[0-2]", "0?[1-9]"), "day": f"[0-3]?{D}"}
+ORDERS = ("year month day", "year day month", "day month year", "month day year")
+
+
+def numeric(order: str) -> str:
+    first, second, third = (NUMBERS[field] for field in order.split())
+    name = "sep" + str(ORDERS.index(order))
+    return rf"{first}(?<{name}>[-/._]?){second}\k<{name}>{third}"
+
+
+NUMERIC_DATE = guarded(one_of(*map(numeric, ORDERS)), r"\P{Nd}")
+
+# Dates in words. Ordinals stop at "nineth", which narratives spell that way.
+ORDINALS = "first second third fourth fifth sixth seventh eighth nineth".split()
+DAY = one_of("(?:1|21|31)st", "22?nd", "2?3rd", f"{D}{{1,2}}th", *ORDINALS, NUMBERS["day"])
+MONTHS = "january february march april may june july august september october november december".split()
+MONTH = one_of(*MONTHS, "sept", *(name[:3] for name in MONTHS))
+FULL_YEAR = f"[12]{D}{{3}}"
+ANY_YEAR = one_of(FULL_YEAR, f"{D}{{3}}", f"'?{D}{{2}}")
+BETWEEN = BLANK + "*" + one_of(rf"[{BLANKS}.,/\\-]", "of") + BLANK + "*"
+
+DAY_AND_MONTH = one_of(DAY + BETWEEN + MONTH, MONTH + BETWEEN + DAY)
+WORDY_DATE = guarded(one_of(
+    maybe(FULL_YEAR, BETWEEN) + DAY_AND_MONTH + maybe(BETWEEN, ANY_YEAR),
+    MONTH + BETWEEN + ANY_YEAR,
+    DAY + MONTH + ANY_YEAR,
+    BETWEEN.join(["xx", "xx", FULL_YEAR]),  # day and month masked
+), r"[^\p{L}\p{N}_]")
+
+# Clock times: minutes, perhaps seconds, perhaps am or pm.
+SIXTY = f"[0-5]{D}"
+TIME = f"[0-5]?{D}[:.h]{SIXTY}" + maybe(":", SIXTY) + maybe(BLANK, r"*[ap]\.?m\.?")
+
+STRIP_NUMERIC_DATES = ALL_SCRIPTS + NUMERIC_DATE
+STRIP_WORDY_DATES = ALL_SCRIPTS + WORDY_DATE
+STRIP_TIMES = ALL_SCRIPTS + TIME
+# A date takes the times next to it along.
+STRIP_DATETIMES = ALL_SCRIPTS + one_of(
+    *(maybe(TIME) + date + maybe(TIME) for date in (WORDY_DATE, NUMERIC_DATE)), TIME)
+
+# Prices: an amount with decimals, then "gbp" or "%", in lower case and ASCII.
+PRICE = r"\d+" + one_of(r"(?:\.\d+)*,\d+", r"\.\d+") + r"[\s/]*" + one_of("gbp", "%")
+
+# The other cleaning steps, in ASCII.
+NON_ALPHANUMERIC_RUN = "[^0-9A-Za-z]+"
 WHITESPACE_RUN = r"\s+"
-CARD_MASK = r"\s+x{2,}\s+"
+CARD_MASK = r"\s+xx+\s+"
