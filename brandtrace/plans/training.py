@@ -115,7 +115,7 @@ def model_roundtrip(spark: SparkSession, data_dir: str, model_location: str | No
     model, _ = train_default(spark, data_dir)
     path = NB.save(model, model_file(location, run_id))
     requests = tables.scoring_requests(spark, data_dir)
-    before = score_requests(NB.load(spark, path), requests)
+    before = score_requests(model, requests)
     fresh = spark.newSession()
     after = score_requests(NB.load(fresh, path), tables.scoring_requests(fresh, data_dir))
     after_rows = sinks.overwrite_path(after, f"{path}.check")
