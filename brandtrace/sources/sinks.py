@@ -59,8 +59,10 @@ def register_external_table(spark: SparkSession, database: str, table: str,
                             path: str, fmt: str = "parquet") -> str:
     """Create the database if missing and register ``path`` as an external table.
 
-    Both statements are idempotent: a second call changes nothing. Because the
-    table has an explicit location, dropping it leaves the files in place.
+    Both statements are idempotent: a second call changes nothing. A name that
+    already stands for another folder is an error, as its readers would get other
+    rows. Because the table has an explicit location, dropping it leaves the
+    files in place.
     """
     for name in (database, table):
         if not re.fullmatch(r"[A-Za-z_][A-Za-z0-9_]*", name):
@@ -69,6 +71,11 @@ def register_external_table(spark: SparkSession, database: str, table: str,
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
     spark.sql(f"CREATE TABLE IF NOT EXISTS `{database}`.`{table}` "
               f"USING {fmt} LOCATION '{location}'")
+    details = spark.sql(f"DESCRIBE TABLE EXTENDED `{database}`.`{table}`")
+    registered = details.where("col_name = 'Location'").first()["data_type"]
+    plain = lambda p: re.sub("^file:/*", "/", p).rstrip("/")
+    if plain(registered) != plain(path):
+        raise ValueError(f"{database}.{table} is registered at {registered}, not at {path}")
     return f"{database}.{table}"
 
 

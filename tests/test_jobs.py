@@ -99,3 +99,19 @@ def test_prepared_valid_counts_follow_class_size(spark, small_dir, scratch):
         F.sum((F.col("split") == "valid").cast("long")).alias("valid"))
     bad = per_class.where(F.col("valid") != splits.valid_count("rows"))
     assert bad.count() == 0
+
+
+def test_named_table_has_the_rows_of_the_last_run(spark, data_root, scratch):
+    import pytest
+
+    from brandtrace.plans import storage
+
+    small, tiny = (storage.sql_select(spark, os.path.join(data_root, sf), table="rerun_check").count()
+                   for sf in ("sf0.01", "sf0.001"))
+    labelled = storage.scan_path(spark, os.path.join(data_root, "sf0.001")).where("tr_merchant is not null")
+    assert tiny == labelled.count() < small
+    with pytest.raises(ValueError, match="registered at"):
+        storage.ingest_transactions(spark, os.path.join(data_root, "sf0.001"), f"{scratch}/other", table="rerun_check")
+    kept = spark.read.parquet(storage._table_path(spark, storage.DATABASE, "rerun_check"))
+    spark.sql(f"DROP TABLE {storage.DATABASE}.rerun_check")
+    assert kept.count() == tiny
