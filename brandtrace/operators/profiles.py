@@ -108,7 +108,7 @@ def label_roundtrip_failures(registry: DataFrame, prefix: str = L.LABEL_PREFIX)
 def normalise_name(c) -> F.Column:
     """Outer white space removed, inner runs -> one space, lower case (Unicode)."""
     col = F.col(c) if isinstance(c, str) else c
-    return F.lower(F.trim(F.regexp_replace(col, P.SPACE + "+", " ")))
+    return F.lower(F.trim(F.regexp_replace(col, P.BLANK + "+", " ")))
 
 
 def registry_coverage(df: DataFrame, registry: DataFrame) -> DataFrame:

@@ -52,7 +52,7 @@ def validation_reasons(resolved: DataFrame) -> DataFrame:
         ("loss", c("loss").isin(LOSSES)),
         ("bucket", c("bucket") >= 1),
         ("t", c("t") > 0),
-        ("label", (F.length("label") > 0) & ~c("label").rlike(P.SPACE)),
+        ("label", (F.length("label") > 0) & ~c("label").rlike(P.BLANK)),
     ]
     failed = [F.when(F.coalesce(ok, F.lit(False)), F.lit(None)).otherwise(F.lit(name))
               for name, ok in checks]
