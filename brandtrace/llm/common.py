@@ -13,7 +13,6 @@ UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
 # Everything in ASCII but digits and lower-case letters separates words.
 BETWEEN_WORDS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
-WHITE_SPACE = r"[\x20\x09-\x0D]+"
 
 
 def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
