@@ -29,7 +29,7 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     """``df`` written to the shared folder and read back: later steps neither
     recompute it nor depend on the executors that made it."""
     path = new_folder(df.sparkSession, purpose)
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)  # mostly text, read once or twice
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
