@@ -9,13 +9,12 @@ Scoring a document with K known feature occurrences:
 
     score(c) = ln(n_c / N) - K * ln(T_c + V) + sum over its known features f of ln(count(c, f) + 1)
 
-The sum only touches classes that share a feature with the document, found
-with a join on the feature. Classes sharing none score
-``ln(n_c / N) - K * ln(T_c + V)``; the best of those depends only on K, so it
-is computed once per distinct K (vectorised over the class table, which is
-checked against a size limit and broadcast) and offered as one more
-candidate. The winner is the best score rounded to 9 decimals, ties to the
-smallest label; a document with no known feature gets the largest class.
+Documents are scored in blocks. A block fetches each feature that its documents
+have once, with all classes that know it, however many documents share the
+feature; scores are then added up in one vector per document, so rows of
+documents times classes never exist. The winner is the best score rounded to 9
+decimals, ties to the smallest label; a document with no known feature gets the
+largest class.
 """
 
 from __future__ import annotations
@@ -24,10 +23,10 @@ import json
 from dataclasses import dataclass, field
 
 import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from brandtrace.classify import features as FT
 from brandtrace.functions import labels as L
@@ -35,8 +34,8 @@ from brandtrace.functions import text as X
 from brandtrace.operators.joins import lookup_join, materialise
 
 MAX_CLASSES = 1_000_000
-# (feature, label) rows of a model that may be broadcast when scoring.
-MAX_BROADCAST_PAIRS = 2_000_000
+# Blocks of documents for each shuffle partition, so that they spread evenly.
+BLOCKS_PER_PARTITION = 4
 
 
 @dataclass
@@ -44,13 +43,20 @@ class NaiveBayesModel:
     classes: DataFrame          # label, n_lines, total, log_prior, log_denom
     features: DataFrame         # feature, label, count, log_num
     settings: dict = field(default_factory=dict)
-    vocabulary: DataFrame | None = None   # feature (distinct)
     class_arrays: object = None           # broadcast (labels, log priors, log denominators)
-
-    def vocab(self) -> DataFrame:
-        if self.vocabulary is None:
-            self.vocabulary = materialise(self.features.select("feature").distinct())
-        return self.vocabulary
+    by_feature: DataFrame | None = None   # feature, class_ids, log_nums
+
+    def feature_rows(self) -> DataFrame:
+        """One row per feature with all its classes, numbered in label order; computed once."""
+        if self.by_feature is None:
+            ids = self.classes.select(
+                "label", (F.row_number().over(Window.orderBy("label")) - 1).alias("class_id"))
+            entries = F.collect_list(F.struct("class_id", "log_num"))
+            self.by_feature = materialise(
+                lookup_join(self.features, ids, "label").groupBy("feature").agg(entries.alias("_entries"))
+                .select("feature", F.col("_entries.class_id").alias("class_ids"),
+                        F.col("_entries.log_num").alias("log_nums")))
+        return self.by_feature
 
     @property
     def word_ngrams(self) -> int:
@@ -87,8 +93,7 @@ def train(lines: DataFrame, settings: dict | None = None) -> NaiveBayesModel:
         counts = counts.join(n_lines.select("label"), "label", "left_semi")
     counts = materialise(counts)
     totals = counts.groupBy("label").agg(F.sum("count").alias("total"))
-    vocabulary = materialise(counts.select("feature").distinct())
-    vocab_size = vocabulary.count()
+    vocab_size = counts.select("feature").distinct().count()
     classes = materialise(n_lines.join(totals, "label", "left")
                                  .withColumn("total", F.coalesce("total", F.lit(0)).cast("long")))
     n_total = classes.agg(F.sum("n_lines")).first()[0] or 0
@@ -98,8 +103,8 @@ def train(lines: DataFrame, settings: dict | None = None) -> NaiveBayesModel:
         F.log(F.col("total") + F.lit(float(vocab_size))).alias("log_denom")))
     features = counts.withColumn("log_num", F.log(F.col("count") + F.lit(1.0)))
     settings.update({"vocab_size": int(vocab_size), "n_lines": int(n_total),
-                     "n_classes": int(classes.count()), "n_pairs": int(counts.count())})
-    return NaiveBayesModel(classes, features, settings, vocabulary)
+                     "n_classes": int(classes.count())})
+    return NaiveBayesModel(classes, features, settings)
 
 
 def featurise_text(model: NaiveBayesModel, docs: DataFrame, text_col: str,
@@ -112,105 +117,70 @@ def featurise_text(model: NaiveBayesModel, docs: DataFrame, text_col: str,
     return out.drop("_clean")
 
 
-_BEST_SCHEMA = T.StructType([
-    T.StructField("_k", T.LongType()),
-    T.StructField("label", T.StringType()),
-    T.StructField("score", T.DoubleType()),
-])
-
-
-def _baseline_winners(model: NaiveBayesModel, ks: DataFrame) -> DataFrame:
-    """For each distinct K: the best class among all classes, ignoring feature matches."""
-    spark = ks.sparkSession
-    n_classes = int(model.settings.get("n_classes", -1))
-    if n_classes < 0:
-        n_classes = model.classes.count()
-    if n_classes > MAX_CLASSES:
-        raise ValueError(f"{n_classes} classes exceed the limit of {MAX_CLASSES}")
+def _shared_classes(model: NaiveBayesModel):
+    """Labels in order with their log priors and denominators, broadcast once per model."""
     if model.class_arrays is None:
-        # Collected once per model (its size was checked above) and reused by
-        # every later prediction, e.g. each micro-batch of a scoring stream.
+        n_classes = model.classes.count()
+        if n_classes > MAX_CLASSES:
+            raise ValueError(f"{n_classes} classes exceed the limit of {MAX_CLASSES}")
         table = model.classes.select("label", "log_prior", "log_denom").orderBy("label").toPandas()
-        model.class_arrays = spark.sparkContext.broadcast(
-            (table["label"].to_numpy(dtype=object),
-             table["log_prior"].to_numpy(dtype="float64"),
-             table["log_denom"].to_numpy(dtype="float64")))
-    shared = model.class_arrays
-
-    def best(batches):
-        labels, prior, denom = shared.value
-        for batch in batches:
-            k = batch["_k"].to_numpy(dtype="float64")
-            out_label, out_score = [], []
-            for start in range(0, len(k), 256):
-                chunk = k[start:start + 256]
-                scores = prior[None, :] - chunk[:, None] * denom[None, :]
-                idx = np.argmax(np.round(scores, 9), axis=1)
-                out_label.extend(labels[idx])
-                out_score.extend(scores[np.arange(len(chunk)), idx])
-            yield pd.DataFrame({"_k": batch["_k"].astype("int64"),
-                                "label": out_label, "score": out_score})
-
-    if n_classes == 0:
-        return spark.createDataFrame([], _BEST_SCHEMA)
-    return ks.mapInPandas(best, _BEST_SCHEMA)
+        model.class_arrays = model.classes.sparkSession.sparkContext.broadcast(
+            (table["label"].tolist(), table["log_prior"].to_numpy("float64"),
+             table["log_denom"].to_numpy("float64")))
+    return model.class_arrays
+
+
+def _lists(column: pa.ChunkedArray) -> tuple[pa.Array, np.ndarray]:
+    """The values of a column of lists in one array, and where each list starts in it."""
+    lists = pa.concat_arrays(column.chunks) if column.num_chunks else pa.array([], column.type)
+    lengths = pc.fill_null(pc.list_value_length(lists), 0).to_numpy(zero_copy_only=False)
+    return lists.flatten(), np.append(0, np.cumsum(lengths, dtype=np.int64))
+
+
+def _best_classes(docs: pa.Table, known: pa.Table, prior: np.ndarray, denom: np.ndarray) -> np.ndarray:
+    """Number of the best class for each document of a block."""
+    features, doc_starts = _lists(docs.column("features"))
+    names = known.column("feature").combine_chunks() if known.num_rows else pa.array([], features.type)
+    row = pc.fill_null(pc.index_in(features, value_set=names), -1).to_numpy(zero_copy_only=False)
+    class_ids, starts = _lists(known.column("class_ids"))
+    class_ids, log_nums = class_ids.to_numpy(), _lists(known.column("log_nums"))[0].to_numpy()
+    best = np.zeros(docs.num_rows, np.int64)
+    for i, (first, last) in enumerate(zip(doc_starts[:-1], doc_starts[1:])):
+        found = row[first:last]
+        found = found[found >= 0]
+        score = prior - len(found) * denom
+        if len(found):
+            parts = [slice(starts[r], starts[r + 1]) for r in found]
+            score += np.bincount(np.concatenate([class_ids[p] for p in parts]),
+                                 np.concatenate([log_nums[p] for p in parts]), len(score))
+        best[i] = np.round(score, 9).argmax()
+    return best
 
 
 def predict(model: NaiveBayesModel, docs: DataFrame, id_cols: list[str]) -> DataFrame:
     """Top label per document of ``docs`` (columns ``id_cols`` + ``features``).
 
-    With character n-grams on, a document repeats short features many times;
-    they are counted per document first, so each distinct (document, feature)
-    pair meets the model's rows for that feature once. Word n-grams rarely
-    repeat, so that extra shuffle is skipped for them.
+    A block holds the documents of a fraction of a shuffle partition; more
+    documents need more partitions, as for any shuffle.
     """
-    pairs_fit = 0 <= int(model.settings.get("n_pairs", -1)) <= MAX_BROADCAST_PAIRS
-    occurrences = (docs.select(*id_cols, F.explode_outer("features").alias("feature"))
-                       .where(F.col("feature").isNotNull()))
-    if int(model.settings.get("maxn", 0)) > 0:
-        occurrences = occurrences.groupBy(*id_cols, "feature").agg(F.count(F.lit(1)).alias("_occ"))
-    else:
-        occurrences = occurrences.withColumn("_occ", F.lit(1).cast("long"))
-    known = materialise(lookup_join(occurrences, model.vocab(), "feature", how="left_semi",
-                                    materialised=True))
-    if pairs_fit:
-        # With a model table small enough to broadcast, the known-feature rows are
-        # hash-partitioned by document once; the join with the model and both
-        # aggregations then keep that partitioning, so the large
-        # (document, label) table is never shuffled.
-        # An explicit count keeps adaptive execution from merging these small
-        # input partitions, which would leave the heavy join to a few tasks.
-        slots = int(known.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        known = known.repartition(max(slots, known.sparkSession.sparkContext.defaultParallelism),
-                                  *id_cols)
-    known_k = known.groupBy(*id_cols).agg(F.sum("_occ").alias("_k"))
-    doc_k = (docs.select(*id_cols).join(known_k, id_cols, "left")
-                 .withColumn("_k", F.coalesce("_k", F.lit(0)).cast("long")))
-
-    # K travels with the (small) known-feature rows, so the large
-    # (document, label) table never needs another shuffle to meet it.
-    model_pairs = model.features.select("feature", "label", "log_num")
-    if pairs_fit:
-        model_pairs = F.broadcast(model_pairs)
-    matched = (known.join(known_k, id_cols)
-                    .join(model_pairs, "feature")
-                    .groupBy(*id_cols, "_k", "label")
-                    .agg(F.sum(F.col("_occ") * F.col("log_num")).alias("_s")))
-    classes = model.classes.select("label", "log_prior", "log_denom")
-    if int(model.settings.get("n_classes", MAX_CLASSES + 1)) <= MAX_CLASSES:
-        classes = F.broadcast(classes)
-    scored = (matched.join(classes, "label")
-              .select(*id_cols, "label",
-                      (F.col("log_prior") - F.col("_k") * F.col("log_denom") + F.col("_s"))
-                      .alias("score")))
-
-    baseline = _baseline_winners(model, doc_k.select("_k").distinct())
-    fallback = lookup_join(doc_k, baseline, "_k").select(*id_cols, "label", "score")
-
-    candidates = scored.unionByName(fallback)
-    pick = F.min(F.struct((-F.round("score", 9)).alias("s"), F.col("label").alias("l")))
-    return (candidates.groupBy(*id_cols).agg(pick.alias("_best"))
-                      .select(*id_cols, F.col("_best.l").alias("label")))
+    spark = docs.sparkSession
+    shared = _shared_classes(model)
+    blocks = BLOCKS_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    docs = docs.select(*id_cols, "features",
+                       F.pmod(F.xxhash64(*id_cols), F.lit(blocks)).alias("_block"))
+    needed = (docs.select(F.col("_block").alias("_needed_in"), F.explode_outer("features").alias("feature"))
+                  .where(F.col("feature").isNotNull()).distinct())
+    known = needed.join(model.feature_rows(), "feature")
+
+    def score(block: pa.Table, features: pa.Table) -> pa.Table:
+        labels, prior, denom = shared.value
+        if not labels:
+            block = block.slice(0, 0)
+        best = _best_classes(block, features, prior, denom)
+        return block.select(id_cols).append_column("label", pa.array([labels[i] for i in best], pa.string()))
+
+    schema = docs.select(*id_cols, F.lit("").alias("label")).schema
+    return docs.groupBy("_block").cogroup(known.groupBy("_needed_in")).applyInArrow(score, schema)
 
 
 def training_accuracy(model: NaiveBayesModel, lines: DataFrame, keys: list[str]) -> DataFrame:

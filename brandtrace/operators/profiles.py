@@ -14,6 +14,7 @@ from brandtrace.operators.joins import lookup_join
 
 DESC = "tr_description"
 CLEAN = "tr_description_clean"
+WORD = r"[\p{L}\p{N}]+"
 
 
 def with_clean(df: DataFrame, source: str = DESC, target: str = CLEAN) -> DataFrame:
@@ -52,26 +53,19 @@ def empty_clean_narratives(df: DataFrame, keep: list[str]) -> DataFrame:
     return df.where(X.clean_description(DESC) == "").select(*keep)
 
 
-def word_positions(df: DataFrame, text_col: str = CLEAN, keep: list[str] | None = None) -> DataFrame:
-    """One row per word of ``text_col`` with ``_first``: is this the word's first place in its row."""
-    cols = list(keep or [])
-    with_words = df.select(*cols, X.words(text_col).alias("_words"))
-    exploded = (with_words.select(*cols, "_words", F.posexplode_outer("_words").alias("_pos", "token"))
-                          .where(F.col("token").isNotNull()))
-    first = F.array_position(F.col("_words"), F.col("token")) == F.col("_pos") + 1
-    return exploded.select(*cols, "token", first.alias("_first"))
-
-
 def token_frequencies(df: DataFrame) -> DataFrame:
     """Every cleaned-narrative word: total occurrences and rows containing it.
 
-    One aggregation by word with a map-side partial step; a row's repeated
-    word counts once towards ``rows`` through its first position.
+    A row gives all its words and, flagged, each distinct word once more; one
+    aggregation with a map-side partial step counts both.
     """
-    words = word_positions(with_clean(df.select(DESC)))
-    return words.groupBy("token").agg(
-        F.count(F.lit(1)).alias("occurrences"),
-        F.sum(F.when(F.col("_first"), 1).otherwise(0)).cast("long").alias("rows"))
+    rows = with_clean(df.select(DESC)).select(X.words(CLEAN).alias("_words"))
+    once = rows.select("_words", F.array_distinct("_words").alias("_distinct"))
+    both = F.concat(F.transform("_words", lambda w: F.struct(w.alias("token"), F.lit(False).alias("_once"))),
+                    F.transform("_distinct", lambda w: F.struct(w.alias("token"), F.lit(True).alias("_once"))))
+    return (once.select(F.inline_outer(both)).where(F.col("token").isNotNull())
+                .groupBy("token").agg(F.count_if(~F.col("_once")).alias("occurrences"),
+                                      F.count_if(F.col("_once")).alias("rows")))
 
 
 def class_top_tokens(df: DataFrame, top: int = 5) -> DataFrame:
@@ -139,41 +133,48 @@ def late_transactions(df: DataFrame, allowed_lag_days: float = 2.0) -> DataFrame
         (F.max("_lag") / 86400.0).alias("max_lag_days"))
 
 
-def alias_matches(df: DataFrame, registry: DataFrame, key_cols: list[str]) -> DataFrame:
-    """For each labelled row, the registry merchant whose statement alias it contains.
+def alias_matches(df: DataFrame, registry: DataFrame) -> DataFrame:
+    """Labelled rows with ``alias_merchant``, the registry merchant whose statement alias they contain.
 
-    Aliases are upper-case forms seen on statements. Candidates come from an
-    equi-join of the narrative's words with each alias's first word (a small,
-    size-checked lookup), then the whole alias is checked as a substring of
-    the upper-cased narrative. The longest matching alias wins, ties to the
-    smallest merchant name. Rows with no match get a NULL ``alias_merchant``.
+    Aliases are upper-case forms seen on statements. One is found where a word
+    of the narrative begins, also after a prefix as in 'PP*ACME' and where the
+    statement goes on ('ACME STOR' in 'ACME STORES'), but its first word must
+    stand whole. Candidates come from an equi-join of the narrative's words with
+    each alias's first word (a small, size-checked lookup). The longest matching
+    alias wins, ties to the smallest merchant name. Rows with no match get a
+    NULL ``alias_merchant``. Equal narratives are searched once.
     """
+    first_word = F.regexp_extract("alias", WORD, 0)
     aliases = (registry.select("merchant_name", F.explode_outer("aliases").alias("alias"))
-                       .where(F.col("alias").isNotNull() & (F.trim("alias") != ""))
-                       .select("merchant_name", "alias",
-                               F.split(F.trim("alias"), " +").getItem(0).alias("_first")))
+                       .select("merchant_name", F.trim("alias").alias("alias"))
+                       .withColumn("_first", first_word).where(F.col("_first") != ""))
     rows = (df.where(F.col(CLASS).isNotNull())
-              .select(*key_cols, CLASS, F.upper(F.coalesce(F.col(DESC), F.lit(""))).alias("_up")))
-    words = (rows.select(*key_cols, "_up",
-                         F.explode_outer(F.array_distinct(F.split("_up", r"\s+"))).alias("_first"))
-                 .where(F.col("_first").isNotNull() & (F.col("_first") != "")))
-    hits = (lookup_join(words, aliases, "_first")
-            .where(F.instr(F.col("_up"), F.col("alias")) > 0))
-    best = (hits.groupBy(*key_cols)
-                .agg(F.min(F.struct((-F.length("alias")).alias("l"),
-                                    F.col("merchant_name").alias("m"))).alias("_best"))
-                .select(*key_cols, F.col("_best.m").alias("alias_merchant")))
-    return rows.drop("_up").join(best, key_cols, "left")
-
-
-def alias_match_baseline(df: DataFrame, registry: DataFrame, key_cols: list[str]) -> DataFrame:
+              .withColumn("_up", F.upper(F.coalesce(F.col(DESC), F.lit("")))))
+    words = (rows.select("_up").distinct()
+                 .select("_up", F.explode_outer(F.array_distinct(F.regexp_extract_all("_up", F.lit(WORD), F.lit(0))))
+                                 .alias("_first"))
+                 .where(F.col("_first").isNotNull()))
+    at_word = F.concat(F.lit(r"(?<![\p{L}\p{N}])\Q"), F.col("alias"), F.lit(r"\E"))
+    best = (lookup_join(words, aliases, "_first")
+            .where(F.contains("_up", "alias")).where(F.rlike("_up", at_word))
+            .groupBy("_up")
+            .agg(F.min(F.struct((-F.length("alias")).alias("l"),
+                                F.col("merchant_name").alias("m"))).alias("_best"))
+            .select("_up", F.col("_best.m").alias("alias_merchant")))
+    return rows.join(best, "_up", "left").drop("_up")
+
+
+def alias_match_baseline(df: DataFrame, registry: DataFrame) -> DataFrame:
     """Per merchant label: rows, rows an alias matched, rows matched to that exact merchant."""
-    matched = alias_matches(df, registry, key_cols)
-    return matched.groupBy(CLASS).agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.count("alias_merchant").alias("matched_rows"),
-        F.sum(F.when(F.col("alias_merchant") == F.col(CLASS), 1).otherwise(0)).cast("long")
-         .alias("correct_rows")
+    counts = df.groupBy(CLASS, DESC).agg(F.count(F.lit(1)).alias("_rows"))
+
+    def rows_if(cond):
+        return F.sum(F.when(cond, F.col("_rows")).otherwise(0)).cast("long")
+
+    return alias_matches(counts, registry).groupBy(CLASS).agg(
+        F.sum("_rows").alias("rows"),
+        rows_if(F.col("alias_merchant").isNotNull()).alias("matched_rows"),
+        rows_if(F.col("alias_merchant") == F.col(CLASS)).alias("correct_rows"),
     ).withColumn("accuracy", F.col("correct_rows") / F.col("rows"))
 
 

@@ -49,9 +49,8 @@ def registry_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def alias_match_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well the registry's statement aliases alone identify each merchant."""
-    feed = tables.transactions(spark, data_dir, with_row_key=True)
-    return profiles.alias_match_baseline(feed, tables.merchant_registry(spark, data_dir),
-                                         [tables.ROW_KEY])
+    return profiles.alias_match_baseline(tables.transactions(spark, data_dir),
+                                         tables.merchant_registry(spark, data_dir))
 
 
 def registry_active_coverage(spark: SparkSession, data_dir: str) -> DataFrame:

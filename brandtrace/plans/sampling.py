@@ -1,8 +1,8 @@
 """Jobs that rebalance and split merchant classes.
 
-Random draws are keyed on each row's file position, so the same seed picks
-the same rows however the input is partitioned, and exact copies of a row
-are decided independently.
+Random draws are keyed on each row's values, so the same seed picks the same
+rows however the input is stored, and exact copies of a row are decided
+independently.
 """
 
 from __future__ import annotations
@@ -81,22 +81,18 @@ def sample_fixed(spark: SparkSession, data_dir: str, k: int = 1000, seed: int =
     return splits.sample_fixed(_feed(spark, data_dir), k, KEY, seed=seed).select(*RAW_COLUMNS)
 
 
-def _split_counts(spark: SparkSession, data_dir: str, seed: int) -> DataFrame:
-    split = splits.stratified_split(_labelled(spark, data_dir), KEY, seed=seed)
-    return split.groupBy("tr_merchant").agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.sum(F.when(F.col("split") == "train", 1).otherwise(0)).cast("long").alias("train_rows"),
-        F.sum(F.when(F.col("split") == "valid", 1).otherwise(0)).cast("long").alias("valid_rows"))
-
-
-def split_summary(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
-    """Rows, training rows and validation rows per merchant under the split."""
-    return _split_counts(spark, data_dir, seed)
+def split_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows, training rows and validation rows per merchant; they follow from its row count alone."""
+    sizes = (tables.transactions(spark, data_dir).where(F.col("tr_merchant").isNotNull())
+                   .groupBy("tr_merchant").agg(F.count(F.lit(1)).alias("rows"))
+                   .withColumn("valid_rows", splits.valid_count("rows")))
+    return sizes.select("tr_merchant", "rows", (F.col("rows") - F.col("valid_rows")).alias("train_rows"),
+                        "valid_rows")
 
 
-def majority_class_baseline(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
+def majority_class_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score of always predicting the merchant with the most training rows."""
-    counts = _split_counts(spark, data_dir, seed)
+    counts = split_summary(spark, data_dir)
     summary = counts.agg(
         F.min(F.struct(-F.col("train_rows"), F.col("tr_merchant"))).alias("_top"),
         F.sum("train_rows").alias("train_rows"),

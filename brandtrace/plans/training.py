@@ -5,7 +5,6 @@ from __future__ import annotations
 import json
 import re
 import uuid
-from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -177,28 +176,9 @@ def _training_groups(valid: DataFrame) -> dict[str, list]:
     return groups
 
 
-def _for_each_group(groups: dict[str, list], fit, workers: int = 4) -> list:
-    """Run ``fit(settings, runs)`` for every settings group, a few groups at a time.
-
-    Each group is a separate set of Spark jobs; submitting them from a few
-    driver threads keeps the cluster busy while small groups finish. With a
-    small driver heap (under 4 GiB) the groups run one at a time.
-    """
-    items = [(json.loads(key), group) for key, group in groups.items()]
-    if _driver_memory_gib() < 4:
-        workers = 1
-    with ThreadPoolExecutor(max_workers=max(1, min(workers, len(items) or 1))) as pool:
-        results = list(pool.map(lambda item: fit(*item), items))
-    return [frame for frames in results for frame in frames]
-
-
-def _driver_memory_gib() -> float:
-    """The driver heap of the active session in GiB (Spark's default is 1g)."""
-    spark = SparkSession.getActiveSession()
-    text = (spark.sparkContext.getConf().get("spark.driver.memory", "1g") if spark else "1g").lower()
-    units = {"k": 1 / 1024 ** 2, "m": 1 / 1024, "g": 1.0, "t": 1024.0}
-    match = re.fullmatch(r"(\d+(?:\.\d+)?)([kmgt])b?", text.strip())
-    return float(match.group(1)) * units[match.group(2)] if match else 1.0
+def _for_each_group(groups: dict[str, list], fit) -> list:
+    """Results of ``fit(settings, runs)`` for every settings group, one group after the other."""
+    return [frame for key, group in groups.items() for frame in fit(json.loads(key), group)]
 
 
 def _union_all(frames: list[DataFrame]) -> DataFrame:
@@ -242,11 +222,13 @@ def train_from_run_settings(spark: SparkSession, data_dir: str,
 # --- evaluation on the train / valid split ---------------------------------------
 
 def _read_prepared(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
+    """The prepared rows as stored, with ``_line``, a number of their own."""
     path = work_dir(spark, "datasets")
     labelled = (tables.transactions(spark, data_dir, with_row_key=True)
                       .where(F.col("tr_merchant").isNotNull()))
     prepared = datasets.prepare(labelled, [ROW_KEY], seed=seed)
-    sinks.overwrite_path(prepared.select(*datasets.PREPARED_COLUMNS, ROW_KEY), path,
+    sinks.overwrite_path(prepared.select(*datasets.PREPARED_COLUMNS,
+                                         F.monotonically_increasing_id().alias("_line")), path,
                          partition_by=["split"])
     return spark.read.parquet(path)
 
@@ -256,22 +238,21 @@ def fit_on_split(prepared: DataFrame, settings: dict | None = None) -> NB.NaiveB
     settings = NB.default_settings(**(settings or {}))
     prefix = settings["label"]
     train = prepared.where(F.col("split") == "train")
-    lines = train.select(ROW_KEY, L.training_line("tr_merchant", "tr_description_clean", prefix)
+    lines = train.select("_line", L.training_line("tr_merchant", "tr_description_clean", prefix)
                          .alias("value"))
-    feats = parsed_features(lines, [ROW_KEY], prefix, settings["word_ngrams"],
+    feats = parsed_features(lines, ["_line"], prefix, settings["word_ngrams"],
                             settings["min_count"], settings["minn"], settings["maxn"])
     return NB.train(feats, settings)
 
 
 def predict_split(model: NB.NaiveBayesModel, prepared: DataFrame) -> DataFrame:
-    """(target, prediction) for every validation row, prediction decoded."""
-    valid = prepared.where(F.col("split") == "valid")
-    docs = NB.featurise_text(model, valid.select(ROW_KEY, "tr_description_clean"),
-                             "tr_description_clean", cleaned=True).select(ROW_KEY, "features")
-    predicted = NB.predict(model, docs, [ROW_KEY])
+    """(target, prediction) for every validation row, prediction decoded; equal texts are scored once."""
+    text = "tr_description_clean"
+    valid = prepared.where(F.col("split") == "valid").select(F.col("tr_merchant").alias("target"), text)
+    docs = NB.featurise_text(model, valid.select(text).distinct(), text, cleaned=True)
+    predicted = NB.predict(model, docs.select(text, "features"), [text])
     prefix = model.settings.get("label", L.LABEL_PREFIX)
-    return (valid.select(ROW_KEY, F.col("tr_merchant").alias("target"))
-                 .join(predicted, ROW_KEY, "left")
+    return (valid.join(predicted, text, "left")
                  .select("target", L.decode_label("label", prefix).alias("prediction")))
 
 
@@ -359,9 +340,8 @@ def end_to_end_classification(spark: SparkSession, data_dir: str, root: str | No
                    table=f"transactions_{uuid.uuid4().hex[:12]}")
     ingested = spark.read.parquet(f"{base}/transactions")
     prepared_path = f"{base}/datasets"
-    keyed = ingested.withColumn(ROW_KEY, tables.row_key())
-    prepared = datasets.prepare(tables.spread(keyed), [ROW_KEY])
-    sinks.overwrite_path(prepared.select(*datasets.PREPARED_COLUMNS, ROW_KEY), prepared_path,
+    prepared = datasets.prepare(tables.with_row_key_column(ingested), [ROW_KEY])
+    sinks.overwrite_path(prepared.select(*datasets.PREPARED_COLUMNS), prepared_path,
                          partition_by=["split"])
     prepared = spark.read.parquet(prepared_path)
 

@@ -1,15 +1,14 @@
 """Readers for the stored tables.
 
-Every reader applies the table's declared schema. ``with_row_key`` adds a
-64-bit key built from the file name and the row's position inside that file.
-The key is the same however Spark splits the files into partitions, so random
-draws keyed on it are reproducible, and exact copies of a row still get
-different keys (each copy is sampled on its own).
+Every reader applies the table's declared schema. ``with_row_key`` adds a key
+for random draws, built from the row's values and its number among exact copies.
+Draws keyed on it are the same however the rows are stored, and each copy of a
+row is still sampled on its own.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from brandtrace.sources.schemas import SCHEMAS
@@ -30,12 +29,18 @@ def scan_path(spark: SparkSession, path: str, fmt: str = "parquet",
     return reader.load(path)
 
 
-def row_key() -> Column:
-    """Partitioning-independent row key from the scan's file metadata.
+def with_row_key_column(df: DataFrame) -> DataFrame:
+    """``df`` with ``_row_key``, a hash of the row's values and its number among exact copies.
 
-    Only valid directly on a file scan, before any other transformation.
+    Two rows may share a key by chance, so it serves for draws, not for joins.
+    Copies are counted before the shuffle and numbered a thousand at a time.
     """
-    return F.xxhash64(F.col("_metadata.file_name"), F.col("_metadata.row_index"))
+    columns = df.columns
+    copies = df.groupBy(*columns).agg(F.count(F.lit(1)).alias("_n"))
+    parts = copies.withColumn("_part", F.explode(F.expr("sequence(0L, (_n - 1) div 1000)")))
+    number = F.explode(F.expr("sequence(_part * 1000 + 1, least(_n, _part * 1000 + 1000))"))
+    return parts.select(*columns, number.alias("_copy")).select(
+        *columns, F.xxhash64(*columns, "_copy").alias(ROW_KEY))
 
 
 def spread(df: DataFrame) -> DataFrame:
@@ -56,7 +61,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str,
     """Read ``<data_dir>/<name>.parquet`` with its declared schema."""
     df = scan_path(spark, table_path(data_dir, name), "parquet", SCHEMAS.get(name))
     if with_row_key:
-        df = df.withColumn(ROW_KEY, row_key())
+        return with_row_key_column(df)
     return spread(df) if spread_small else df
 
 

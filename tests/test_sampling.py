@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from brandtrace.operators import classes, ranking, sampling, splits
 from brandtrace.plans import sampling as sampling_jobs
+from brandtrace.sources import tables
 
 
 def _classes_of(spark, sizes):
@@ -104,3 +105,22 @@ def test_sample_fixed_on_real_rows(spark, small_dir):
     picked = Counter(r.tr_merchant for r in
                      sampling_jobs.sample_fixed(spark, small_dir, k=50).select("tr_merchant").collect())
     assert picked == {m: min(c, 50) for m, c in n.items()}
+
+
+def test_sample_does_not_depend_on_how_rows_are_stored(spark, small_dir, scratch):
+    table = spark.read.parquet(f"{small_dir}/card_transactions.parquet")
+    table = table.union(table.limit(500))  # exact copies
+    table.coalesce(1).write.parquet(f"{scratch}/one/card_transactions.parquet")
+    table.repartition(4, "tr_date").write.parquet(f"{scratch}/four/card_transactions.parquet")
+    one, four = (Counter(sampling_jobs.stratified_sample(spark, f"{scratch}/{d}", sample_size=200).collect())
+                 for d in ("one", "four"))
+    assert one == four
+    assert 0 < sum(one.values()) < table.count()
+
+
+def test_row_keys_tell_copies_apart(spark):
+    # Made-up rows: one repeated more than two thousand times, missing values.
+    rows = spark.range(2500).selectExpr("1L AS a", "CAST(NULL AS string) AS b").union(
+        spark.createDataFrame([(2, "x"), (2, "x"), (None, "y")], "a long, b string"))
+    keyed = tables.with_row_key_column(rows)
+    assert keyed.count() == 2503 and keyed.select(tables.ROW_KEY).distinct().count() == 2503
