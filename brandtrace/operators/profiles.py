@@ -120,6 +120,34 @@ def registry_coverage(df: DataFrame, registry: DataFrame) -> DataFrame:
                       F.coalesce(F.col("_matches"), F.lit(0)).cast("int").alias("norm_matches"))
 
 
+def resolve_merchants(df: DataFrame, registry: DataFrame) -> DataFrame:
+    """``df`` with its registry merchant: ``status, merchant_id, merchant_name, category, country``.
+
+    A label stands for the registry names equal to it or, if there are none,
+    for those equal but for case and spacing. ``status`` is 'matched' for one
+    such name, 'ambiguous' for several, 'unknown' for none and 'missing' without
+    a label; only matched rows get a merchant. Each label is resolved once.
+    """
+    def plain(c):
+        return F.lower(F.trim(F.regexp_replace(c, P.WHITESPACE_RUN, " ")))
+
+    merchant = F.min(F.struct("merchant_id", "merchant_name", "category", "country"))
+    exact = registry.groupBy(F.col("merchant_name").alias(CLASS)).agg(
+        F.count(F.lit(1)).alias("_exact"), merchant.alias("_merchant"))
+    similar = registry.groupBy(plain("merchant_name").alias("_plain")).agg(
+        F.count(F.lit(1)).alias("_similar"), merchant.alias("_near"))
+    names = (df.select(CLASS).where(F.col(CLASS).isNotNull()).distinct()
+               .withColumn("_plain", plain(CLASS))
+               .join(exact, CLASS, "left").join(similar, "_plain", "left")
+               .select(CLASS, F.coalesce("_exact", "_similar", F.lit(0)).alias("_n"),
+                       F.when(F.col("_exact").isNotNull(), F.col("_merchant")).otherwise(F.col("_near")).alias("_found")))
+    status = (F.when(F.col(CLASS).isNull(), "missing").when(F.col("_n") == 1, "matched")
+               .when(F.col("_n") > 1, "ambiguous").otherwise("unknown"))
+    found = F.when(F.col("_n") == 1, F.col("_found"))
+    return lookup_join(df, names, CLASS, how="left").select(*df.columns, status.alias("status"), *(
+        found[c].alias(c) for c in ("merchant_id", "merchant_name", "category", "country")))
+
+
 def late_transactions(df: DataFrame, allowed_lag_days: float = 2.0) -> DataFrame:
     """Per booking month: rows, rows received later than the allowed lag, largest lag."""
     day_start = T.utc_midnight("tr_date")

@@ -20,10 +20,11 @@ PREPARED_COLUMNS = TRANSACTION_COLUMNS + ["tr_description_clean", "fasttext",
                                           "class_percentile", "split"]
 
 
-def with_training_line(df: DataFrame, prefix: str = L.LABEL_PREFIX) -> DataFrame:
+def with_training_line(df: DataFrame, prefix: str = L.LABEL_PREFIX, class_col: str = "tr_merchant",
+                       text_col: str = "tr_description") -> DataFrame:
     """Add the cleaned narrative and the labelled training line."""
-    return (df.withColumn("tr_description_clean", X.clean_description("tr_description"))
-              .withColumn("fasttext", L.training_line("tr_merchant", "tr_description_clean", prefix)))
+    return (df.withColumn("tr_description_clean", X.clean_description(text_col))
+              .withColumn("fasttext", L.training_line(class_col, "tr_description_clean", prefix)))
 
 
 def prepare(labelled: DataFrame, key_cols: list[str], sample_size: int = 5000,
@@ -54,28 +55,29 @@ def prepare_datasets(spark: SparkSession, data_dir: str, out_path: str | None =
 
 
 def export_fixed(labelled: DataFrame, out_root: str, count: int, key_cols: list[str],
-                 seed: int = 42) -> str:
+                 seed: int = 42, class_col: str = "tr_merchant", text_col: str = "tr_description") -> str:
     """Write min(n, count) random training lines per merchant; return the new location.
 
     The location is ``<out_root>/final/<unique>-n-<count>.txt``, a folder of
     text shards.
     """
-    chosen = splits.sample_fixed(labelled.where(F.col("tr_merchant").isNotNull()),
-                                 count, key_cols, seed=seed)
+    chosen = splits.sample_fixed(labelled.where(F.col(class_col).isNotNull()),
+                                 count, key_cols, class_col, seed)
     path = f"{out_root.rstrip('/')}/final/{uuid.uuid4().hex}-n-{int(count)}.txt"
-    return sinks.write_text_lines(with_training_line(chosen), "fasttext", path)
+    return sinks.write_text_lines(with_training_line(chosen, class_col=class_col, text_col=text_col), "fasttext", path)
 
 
 def export_sampled(labelled: DataFrame, out_root: str, sample_rate: float, min_count: int,
-                   key_cols: list[str], seed: int = 42) -> str:
+                   key_cols: list[str], seed: int = 42, class_col: str = "tr_merchant",
+                   text_col: str = "tr_description") -> str:
     """Write training lines sampled at ``sample_rate`` (raised for small merchants).
 
     The location is ``<out_root>/final/<unique>-<floor(100 * rate)>.txt``.
     """
-    kept = sampling.sample_with_floor(labelled, key_cols, sample_rate, min_count, seed=seed)
+    kept = sampling.sample_with_floor(labelled, key_cols, sample_rate, min_count, class_col, seed)
     percent = int(math.floor(100 * sample_rate))
     path = f"{out_root.rstrip('/')}/final/{uuid.uuid4().hex}-{percent}.txt"
-    return sinks.write_text_lines(with_training_line(kept), "fasttext", path)
+    return sinks.write_text_lines(with_training_line(kept, class_col=class_col, text_col=text_col), "fasttext", path)
 
 
 def export_fixed_training_file(spark: SparkSession, data_dir: str, count: int = 5000,

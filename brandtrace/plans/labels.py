@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from brandtrace.functions import labels as L
 from brandtrace.functions import text as X
-from brandtrace.operators import corpus, profiles
+from brandtrace.operators import corpus, dedupe, profiles
 from brandtrace.session import work_dir
 from brandtrace.sources import sinks, tables
 
@@ -59,6 +59,21 @@ def registry_active_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
                                              tables.merchant_registry(spark, data_dir))
 
 
+def resolve_merchants(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
+    """Every transaction with its merchant in the registry, or why it has none.
+
+    The latest delivery of each transaction is written to one folder per
+    status, so ``<out>/status=matched`` is the usable table and the others
+    wait for review.
+    """
+    path = out_path or work_dir(spark, "resolved-merchants")
+    latest = dedupe.latest_per_id(tables.transactions(spark, data_dir))
+    resolved = profiles.resolve_merchants(latest, tables.merchant_registry(spark, data_dir))
+    sinks.overwrite_path(resolved, path, partition_by=["status"])
+    return spark.read.schema(resolved.schema).parquet(path).select(
+        "tr_id", "tr_merchant", "status", "merchant_id", "merchant_name", "category", "country")
+
+
 def read_training_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Labelled lines parsed into their labels and text."""
     return corpus.parse_lines(tables.labelled_lines(spark, data_dir))
@@ -87,6 +102,29 @@ WHERE t.tr_date IS NOT NULL
 GROUP BY t.tr_merchant
 """
 
+RESOLVE_MERCHANTS_SQL = r"""
+WITH latest AS (
+  SELECT tr_id, arg_max({'m': tr_merchant}, tr_received).m AS tr_merchant FROM card_transactions GROUP BY tr_id),
+names AS (
+  SELECT *, lower(trim(regexp_replace(merchant_name, '[\t\n\v\f\r ]+', ' ', 'g'))) AS plain FROM merchant_registry),
+candidates AS (
+  SELECT l.tr_merchant, r.* FROM (
+    SELECT DISTINCT tr_merchant, lower(trim(regexp_replace(tr_merchant, '[\t\n\v\f\r ]+', ' ', 'g'))) AS plain
+    FROM latest) l
+  JOIN names r ON r.merchant_name = l.tr_merchant OR (r.plain = l.plain AND NOT EXISTS (
+    SELECT 1 FROM merchant_registry e WHERE e.merchant_name = l.tr_merchant))),
+one AS (
+  SELECT tr_merchant, count(*) AS n, min(merchant_id) AS merchant_id, min(merchant_name) AS merchant_name,
+         min(category) AS category, min(country) AS country
+  FROM candidates GROUP BY tr_merchant)
+SELECT tr_id, l.tr_merchant,
+       CASE WHEN l.tr_merchant IS NULL THEN 'missing' WHEN n = 1 THEN 'matched'
+            WHEN n > 1 THEN 'ambiguous' ELSE 'unknown' END AS status,
+       CASE WHEN n = 1 THEN merchant_id END AS merchant_id, CASE WHEN n = 1 THEN merchant_name END AS merchant_name,
+       CASE WHEN n = 1 THEN category END AS category, CASE WHEN n = 1 THEN country END AS country
+FROM latest l LEFT JOIN one ON one.tr_merchant = l.tr_merchant
+"""
+
 ENCODE_LABEL_SQL = r"""
 SELECT DISTINCT tr_merchant,
        '__label__' || regexp_replace(tr_merchant, '[\t\n\v\f\r ]+', '-', 'g') AS label

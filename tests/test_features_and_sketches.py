@@ -96,3 +96,13 @@ def test_sampled_export_name_and_counts(spark, small_dir, scratch):
     assert re.fullmatch(r"[0-9a-f]{32}-10\.txt", os.path.basename(folder))
     assert lines.where(~F.col("value").startswith("__label__")).count() == 0
     assert lines.count() > 0
+
+
+def test_exports_take_other_column_names(spark, scratch):
+    # Made-up rows in a table with its own column names.
+    rows = spark.createDataFrame([(1, "Oak Wines", "oak (wines)"), (2, "Oak Wines", "OAK & CO"), (3, None, "x")],
+                                 "k long, brand string, line string")
+    expected = ["__label__Oak-Wines OAK and CO", "__label__Oak-Wines oak wines"]
+    for path in (datasets.export_fixed(rows, scratch, 5, ["k"], class_col="brand", text_col="line"),
+                 datasets.export_sampled(rows, scratch, 0.5, 10, ["k"], class_col="brand", text_col="line")):
+        assert sorted(r.value for r in spark.read.text(path).collect()) == expected
