@@ -130,7 +130,7 @@ def _shared_classes(model: NaiveBayesModel):
     return model.class_arrays
 
 
-def _lists(column: pa.ChunkedArray) -> tuple[pa.Array, np.ndarray]:
+def list_column(column: pa.ChunkedArray) -> tuple[pa.Array, np.ndarray]:
     """The values of a column of lists in one array, and where each list starts in it."""
     lists = pa.concat_arrays(column.chunks) if column.num_chunks else pa.array([], column.type)
     lengths = pc.fill_null(pc.list_value_length(lists), 0).to_numpy(zero_copy_only=False)
@@ -139,11 +139,11 @@ def _lists(column: pa.ChunkedArray) -> tuple[pa.Array, np.ndarray]:
 
 def _best_classes(docs: pa.Table, known: pa.Table, prior: np.ndarray, denom: np.ndarray) -> np.ndarray:
     """Number of the best class for each document of a block."""
-    features, doc_starts = _lists(docs.column("features"))
+    features, doc_starts = list_column(docs.column("features"))
     names = known.column("feature").combine_chunks() if known.num_rows else pa.array([], features.type)
     row = pc.fill_null(pc.index_in(features, value_set=names), -1).to_numpy(zero_copy_only=False)
-    class_ids, starts = _lists(known.column("class_ids"))
-    class_ids, log_nums = class_ids.to_numpy(), _lists(known.column("log_nums"))[0].to_numpy()
+    class_ids, starts = list_column(known.column("class_ids"))
+    class_ids, log_nums = class_ids.to_numpy(), list_column(known.column("log_nums"))[0].to_numpy()
     best = np.zeros(docs.num_rows, np.int64)
     for i, (first, last) in enumerate(zip(doc_starts[:-1], doc_starts[1:])):
         found = row[first:last]

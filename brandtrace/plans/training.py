@@ -9,6 +9,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from brandtrace.classify import embeddings
 from brandtrace.classify import features as FT
 from brandtrace.classify import naive_bayes as NB
 from brandtrace.classify import softmax
@@ -222,12 +223,12 @@ def train_from_run_settings(spark: SparkSession, data_dir: str,
 # --- evaluation on the train / valid split ---------------------------------------
 
 def _read_prepared(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
-    """The prepared rows as stored, with ``_line``, a number of their own."""
+    """The prepared rows as stored, with their row key and ``_line``, a number of their own."""
     path = work_dir(spark, "datasets")
     labelled = (tables.transactions(spark, data_dir, with_row_key=True)
                       .where(F.col("tr_merchant").isNotNull()))
     prepared = datasets.prepare(labelled, [ROW_KEY], seed=seed)
-    sinks.overwrite_path(prepared.select(*datasets.PREPARED_COLUMNS,
+    sinks.overwrite_path(prepared.select(*datasets.PREPARED_COLUMNS, ROW_KEY,
                                          F.monotonically_increasing_id().alias("_line")), path,
                          partition_by=["split"])
     return spark.read.parquet(path)
@@ -281,6 +282,33 @@ def evaluate_classifier(spark: SparkSession, data_dir: str, run_root: str | None
     return spark.read.json(f"{root}/{run_id}/metrics").select(*metrics.METRIC_COLUMNS)
 
 
+def evaluate_softmax_classifier(spark: SparkSession, data_dir: str, run_root: str | None = None,
+                                settings: dict | None = None) -> DataFrame:
+    """Train the softmax classifier on the training split; its loss and accuracy on the validation split.
+
+    ``settings`` replace the defaults of training runs; all that softmax training knows take effect.
+    """
+    root, run_id = run_root or work_dir(spark, "runs"), uuid.uuid4().hex
+    settings = {name: default for name, _, default, _ in runs.SETTINGS} | (settings or {})
+    ngrams = settings["word_ngrams"], settings["minn"], settings["maxn"]
+    prepared, prefix = _read_prepared(spark, data_dir), settings["label"]
+    lines = prepared.where(F.col("split") == "train").select(
+        ROW_KEY, "_line", L.training_line("tr_merchant", "tr_description_clean", prefix).alias("value"))
+    lines = parsed_features(lines, [ROW_KEY, "_line"], prefix, ngrams[0], settings["min_count"], *ngrams[1:])
+    model = embeddings.train(lines, ROW_KEY, settings)
+    model.save(model_file(f"{root}/models", run_id))
+
+    valid = prepared.where(F.col("split") == "valid").withColumn("label", L.encode_label("tr_merchant", prefix))
+    docs = FT.add_features(valid, X.words("tr_description_clean"), *ngrams)
+    scored = spark.read.parquet(sinks.overwrite_path(
+        embeddings.predict(model, docs, ["_line", "tr_merchant"]), f"{root}/{run_id}/predictions"))
+    pairs = scored.select(F.col("tr_merchant").alias("target"), L.decode_label("prediction", prefix).alias("prediction"))
+    summary = (scored.agg(F.lit(len(model.labels)).cast("long").alias("n_labels"), F.avg("loss").alias("valid_loss"))
+               .join(F.broadcast(metrics.accuracy_summary(metrics.class_accuracy(pairs)))))  # one row each
+    _record_run(spark, root, run_id, settings, summary)
+    return summary
+
+
 def confusion_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     _, _, _, pairs = _evaluated_pairs(spark, data_dir)
     return metrics.confusion_pairs(pairs)

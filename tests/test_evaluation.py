@@ -63,3 +63,28 @@ def test_one_saved_model_per_valid_run(spark, data_root, scratch):
             assert 0.0 <= r.train_accuracy <= 1.0 and r.n_labels > 0
         stored = training._local_model_path(scratch, r.model_file)
         assert NB.load(spark, stored).classes.count() == r.n_labels
+
+
+def test_softmax_settings_take_effect(spark):
+    """Made-up merchants with a word of their own; the vectors have to be learned."""
+    from brandtrace.classify import embeddings
+    from brandtrace.operators import runs
+
+    names = ["alpha", "bravo", "charlie", "delta"]
+    rows = [(i, [f"L{names[i % 4]}"], [names[i % 4], "store", f"no {i % 7}"]) for i in range(200)]
+    lines = spark.createDataFrame(rows, "key long, labels array<string>, features array<string>")
+    docs = spark.createDataFrame([(1, "Lbravo", ["bravo", "unseen"]), (2, "Lalpha", ["alpha"]), (3, "Lother", [])],
+                                 "id long, label string, features array<string>")
+    defaults = {name: default for name, _, default, _ in runs.SETTINGS}
+
+    def losses(**changed):
+        model = embeddings.train(lines, "key", defaults | {"dim": 20} | changed)
+        return {r.id: (r.prediction, r.loss) for r in embeddings.predict(model, docs, ["id"]).collect()}
+
+    usual = losses()
+    assert usual[1][0] == "Lbravo" and usual[2][0] == "Lalpha" and usual[3][1] is None
+    assert 0 < usual[1][1] < 0.5
+    assert usual == losses()
+    changed = [losses(lr=0.01), losses(epoch=1), losses(dim=5), losses(bucket=2)]
+    assert all(c[1][1] != usual[1][1] for c in changed)
+    assert changed[0][1][1] > usual[1][1] and changed[1][1][1] > usual[1][1]
