@@ -175,5 +175,5 @@ def predict(model: EmbeddingModel, docs: DataFrame, keys: list[str]) -> DataFram
         return part.select(keys).append_column("prediction", pa.array(best, pa.string())).append_column(
             "loss", pa.array(loss, pa.float64()))
 
-    schema = docs.select(*keys, F.lit("").alias("prediction"), F.lit(0.0).alias("loss")).schema
+    schema = docs.select(*keys, F.lit("").alias("prediction"), F.lit(None).cast("double").alias("loss")).schema
     return _in_blocks(texts, model.vectors, score, schema)

@@ -28,6 +28,8 @@ SETTINGS = [
     ("verbose", "verbose", 2, "int"),
 ]
 SETTING_COLUMNS = [name for name, _, _, _ in SETTINGS]
+# Settings that matter to a classifier that counts n-grams; it has no use for the others.
+COUNTING_SETTINGS = ["min_count", "min_count_label", "minn", "maxn", "word_ngrams", "label"]
 LOSSES = ["softmax", "ns", "hs", "ova"]
 
 
@@ -73,3 +75,10 @@ def valid_runs(runs: DataFrame) -> DataFrame:
 def invalid_runs(runs: DataFrame) -> DataFrame:
     """Runs quarantined from training, with their reasons."""
     return validation_reasons(resolve_run_params(runs)).where(~F.col("valid"))
+
+
+def without_effect(resolved: DataFrame) -> DataFrame:
+    """Add ``without_effect``: the settings a run changed though the counting classifier ignores them."""
+    changed = [F.when(F.col(name) != F.lit(default), F.lit(name))
+               for name, _, default, _ in SETTINGS if name not in COUNTING_SETTINGS]
+    return resolved.withColumn("without_effect", F.array_compact(F.array(*changed)))

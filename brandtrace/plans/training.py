@@ -150,7 +150,7 @@ def validate_training_runs(spark: SparkSession, data_dir: str,
     return runs.validate_training_runs(training_runs)
 
 
-def _local_model_path(model_root: str, model_file_name: str) -> str:
+def stored_model_path(model_root: str, model_file_name: str) -> str:
     """Where a run's model file is stored under ``model_root`` (scheme and root removed)."""
     relative = re.sub(r"^[A-Za-z][A-Za-z0-9+.-]*://", "", model_file_name).lstrip("/")
     return f"{model_root.rstrip('/')}/{relative}"
@@ -204,7 +204,7 @@ def train_from_run_settings(spark: SparkSession, data_dir: str,
         summary = NB.line_accuracy(model, lines, LINE_KEYS)
         out = []
         for row in group:
-            NB.save(model, _local_model_path(root, row["model_file"]))
+            NB.save(model, stored_model_path(root, row["model_file"]))
             out.append(summary.select(F.lit(row["run_id"]).alias("run_id"),
                                       F.lit(row["model_file"]).alias("model_file"),
                                       "n_labels", "n_lines", "train_accuracy"))
@@ -212,7 +212,7 @@ def train_from_run_settings(spark: SparkSession, data_dir: str,
 
     results = _for_each_group(_training_groups(valid), fit)
     runs_dir = f"{root}/runs"
-    sinks.overwrite_path(valid, f"{runs_dir}/settings")
+    sinks.overwrite_path(runs.without_effect(valid), f"{runs_dir}/settings")
     if not results:
         return spark.createDataFrame([], "run_id string, model_file string, n_labels bigint, "
                                          "n_lines bigint, train_accuracy double")
@@ -320,10 +320,15 @@ def worst_classes(spark: SparkSession, data_dir: str, top: int = 20) -> DataFram
 
 
 def evaluate_training_runs(spark: SparkSession, data_dir: str, run_root: str | None = None) -> DataFrame:
-    """Train and evaluate one classifier per valid run on one shared split."""
+    """Train and evaluate one classifier per valid run on one shared split.
+
+    ``<run_root>/settings`` tells which of a run's settings had no effect, ``<run_root>/results``
+    how it did. Runs that differ in such settings alone share a model.
+    """
     root = run_root or work_dir(spark, "runs")
     prepared = _read_prepared(spark, data_dir)
     valid = runs.valid_runs(tables.training_runs(spark, data_dir))
+    sinks.overwrite_path(runs.without_effect(valid), f"{root}/settings")
 
     def fit(settings: dict, group: list) -> list[DataFrame]:
         model = fit_on_split(prepared, settings)
@@ -333,7 +338,7 @@ def evaluate_training_runs(spark: SparkSession, data_dir: str, run_root: str | N
         stored = spark.read.json(f"{root}/{first}/metrics")
         out = []
         for row in group:
-            NB.save(model, _local_model_path(f"{root}/models", row["model_file"]))
+            NB.save(model, stored_model_path(f"{root}/models", row["model_file"]))
             out.append(stored.select(F.lit(row["run_id"]).alias("run_id"), *metrics.METRIC_COLUMNS))
         return out
 
@@ -341,7 +346,7 @@ def evaluate_training_runs(spark: SparkSession, data_dir: str, run_root: str | N
     if not results:
         return spark.createDataFrame([], "run_id string, " + ", ".join(
             f"{c} double" for c in metrics.METRIC_COLUMNS))
-    return _union_all(results)
+    return spark.read.parquet(sinks.overwrite_path(_union_all(results), f"{root}/results"))
 
 
 def train_softmax_classifier(spark: SparkSession, data_dir: str, num_features: int = 1 << 12,

@@ -46,9 +46,8 @@ def with_row_key_column(df: DataFrame) -> DataFrame:
 def spread(df: DataFrame) -> DataFrame:
     """Spread a scan over all task slots when its files give fewer splits than that.
 
-    A large table already splits into many more partitions than there are
-    slots, so this only adds a (small) shuffle for small inputs stored as a
-    few large row groups, where one task would otherwise do all the work.
+    This costs one shuffle of the table. Cleaning narratives takes far longer than
+    moving them, so it pays wherever slots would otherwise stay idle.
     """
     slots = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < slots:

@@ -61,7 +61,7 @@ def test_one_saved_model_per_valid_run(spark, data_root, scratch):
             assert r.n_labels == 0 and r.train_accuracy is None
         else:
             assert 0.0 <= r.train_accuracy <= 1.0 and r.n_labels > 0
-        stored = training._local_model_path(scratch, r.model_file)
+        stored = training.stored_model_path(scratch, r.model_file)
         assert NB.load(spark, stored).classes.count() == r.n_labels
 
 
@@ -88,3 +88,13 @@ def test_softmax_settings_take_effect(spark):
     changed = [losses(lr=0.01), losses(epoch=1), losses(dim=5), losses(bucket=2)]
     assert all(c[1][1] != usual[1][1] for c in changed)
     assert changed[0][1][1] > usual[1][1] and changed[1][1][1] > usual[1][1]
+
+
+def test_settings_without_effect_are_named(spark):
+    from brandtrace.operators import runs
+
+    defaults = [default for _, _, default, _ in runs.SETTINGS]
+    columns = ", ".join(f"{name} {kind}" for name, _, _, kind in runs.SETTINGS)
+    changed = [{"epoch": 9, "loss": "hs", "word_ngrams": 2}.get(name, d) for (name, *_), d in zip(runs.SETTINGS, defaults)]
+    found = runs.without_effect(spark.createDataFrame([tuple(defaults), tuple(changed)], columns)).collect()
+    assert [r.without_effect for r in found] == [[], ["epoch", "loss"]]
