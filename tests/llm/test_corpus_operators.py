@@ -164,6 +164,19 @@ def test_passages_are_found_with_changes_and_at_any_place(spark, none):
     assert passages.find_passages(none).count() == 0
 
 
+def passages_of(spark, texts: list[str]) -> set[tuple]:
+    """Passages in made-up texts as ``(document, start, other document, other start, words)``, the lower number first."""
+    found = passages.find_passages(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    return {(*min(ends), *max(ends), r.n_words) for r in found
+            for ends in [((r.doc_id, r.start), (r.other_id, r.other_start))]}
+
+
+def test_all_passages_of_two_documents_are_found(spark):
+    one, two = prose(70, 500), prose(71, 500)
+    found = passages_of(spark, [f"{one} {prose(72, 200)} {two}", f"{one} {prose(73, 200)} {two}"])
+    assert found == {(0, 0, 1, 0, 500), (0, 700, 1, 700, 500)}
+
+
 def test_classifiers_on_documents_held_out(spark, small_dir):
     labels = {r.doc_id: r for r in spark.read.parquet(f"{small_dir}/labels.parquet").collect()}
     for report, label, least in ((quality.report_quality, "quality", 0.93), (toxicity.report_toxicity, "toxic", 0.93)):
