@@ -177,6 +177,17 @@ def test_all_passages_of_two_documents_are_found(spark):
     assert found == {(0, 0, 1, 0, 500), (0, 700, 1, 700, 500)}
 
 
+def test_passages_with_a_fifth_of_the_words_replaced_are_found(spark):
+    steps, texts = (5, 6, 7, 8, 10), []
+    for k, step in enumerate(steps):
+        shared = prose(80 + k, 60).split()
+        changed = [w if i % step != step - 1 else f"new{i}" for i, w in enumerate(shared)]
+        texts += [f"{prose(90 + k)} {' '.join(shared)}", f"{' '.join(changed)} {prose(100 + k)}"]
+    found = passages_of(spark, texts)
+    assert {(a, x, b, y) for a, x, b, y, _ in found} == {(2 * k, 80, 2 * k + 1, 0) for k in range(len(steps))}
+    assert all(n >= 59 for *_, n in found)
+
+
 def test_classifiers_on_documents_held_out(spark, small_dir):
     labels = {r.doc_id: r for r in spark.read.parquet(f"{small_dir}/labels.parquet").collect()}
     for report, label, least in ((quality.report_quality, "quality", 0.93), (toxicity.report_toxicity, "toxic", 0.93)):
