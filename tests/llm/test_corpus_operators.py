@@ -188,6 +188,15 @@ def test_passages_with_a_fifth_of_the_words_replaced_are_found(spark):
     assert all(n >= 59 for *_, n in found)
 
 
+def test_every_place_of_a_repeated_passage_is_found(spark):
+    parts = [prose(110 + i, 20) for i in range(3)]
+    passage = " ".join(parts)
+    twice = f"{passage} {prose(113)} {passage}"
+    mixed = f"{parts[2]} {prose(114, 30)} {parts[1]} {prose(115, 30)} {parts[0]} {prose(116, 30)} {passage}"
+    assert passages_of(spark, [twice, passage]) == {(0, 0, 1, 0, 60), (0, 140, 1, 0, 60)}
+    assert passages_of(spark, [mixed, passage]) == {(0, 150, 1, 0, 60)}
+
+
 def test_classifiers_on_documents_held_out(spark, small_dir):
     labels = {r.doc_id: r for r in spark.read.parquet(f"{small_dir}/labels.parquet").collect()}
     for report, label, least in ((quality.report_quality, "quality", 0.93), (toxicity.report_toxicity, "toxic", 0.93)):
