@@ -197,6 +197,18 @@ def test_every_place_of_a_repeated_passage_is_found(spark):
     assert passages_of(spark, [mixed, passage]) == {(0, 150, 1, 0, 60)}
 
 
+def test_passages_of_frequent_sentences_are_found(spark):
+    one, two = prose(120, 30), prose(121, 30)
+    alone = [f"{prose(130 + i)} {s} {prose(160 + i)}" for i, s in enumerate([one, two] * 15)]
+    found = passages_of(spark, [f"{prose(122)} {one} {two}", f"{prose(123)} {one} {two}", *alone])
+    assert found == {(0, 80, 1, 80, 60)}
+    # Each half of the passage, and what joins them, is also in other documents.
+    half = f"{one} {two}".split()
+    alone = [f"{prose(130 + i)} {' '.join(half[k:k + 45])} {prose(160 + i)}" for i, k in enumerate([0, 15] * 15)]
+    found = passages_of(spark, [f"{prose(122)} {one} {two}", f"{prose(123)} {one} {two}", *alone])
+    assert (0, 80, 1, 80, 60) in found
+
+
 def test_classifiers_on_documents_held_out(spark, small_dir):
     labels = {r.doc_id: r for r in spark.read.parquet(f"{small_dir}/labels.parquet").collect()}
     for report, label, least in ((quality.report_quality, "quality", 0.93), (toxicity.report_toxicity, "toxic", 0.93)):
