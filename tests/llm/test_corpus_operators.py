@@ -152,6 +152,17 @@ def test_template_slot_holds_the_article(spark):
     assert found == {i: f"T{i} & more\nFirst {i} line\nSecond" for i in range(3)} | {3: "", 4: "", 5: "Only <this>"}
 
 
+@pytest.mark.parametrize("page", [
+    '<body class="has-sidebar"><nav>Menu</nav><p>{0}</p></body>',
+    '<body><div class="content-with-sidebar">{0}</div><div class="sidebar">Other</div></body>',
+    '<body><article class="post comments-open">{0}</article><div class="comments">Nice</div></body>',
+    '<body><form><nav>Menu</nav><article>{0}</article></form></body>',
+    '<body><div class="widget"><div>{0}</div><div class="share">Share</div></div></body>'])
+def test_containers_around_the_story_are_not_boilerplate(page):
+    story = prose(170)
+    assert [text for _, hidden, text in html_text.blocks(page.format(story)) if text and not hidden] == [story]
+
+
 def test_passages_are_found_with_changes_and_at_any_place(spark, none):
     shared = prose(50, 70).split()
     changed = [w if i % 15 else "new" for i, w in enumerate(shared)]
