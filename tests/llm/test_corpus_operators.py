@@ -152,6 +152,18 @@ def test_template_slot_holds_the_article(spark):
     assert found == {i: f"T{i} & more\nFirst {i} line\nSecond" for i in range(3)} | {3: "", 4: "", 5: "Only <this>"}
 
 
+def test_all_slots_of_the_story_are_read(spark):
+    pages = {
+        "split": ('<body><div class="top">Site</div><div class="head"><h1>T{0}</h1></div>'
+                  '<div class="story"><div>{1}</div><div>{2}</div></div></body>'),
+        "teaser": "<body><article>T{0}\n<p>{1}<p>{2}</article><div><div><article>Read {0}</article></div></div></body>"}
+    rows = [(f"{host} {i}", f"http://{host}.example/{i}", page.format(i, prose(180 + i, 60), prose(190 + i, 40)))
+            for host, page in pages.items() for i in range(3)]
+    found = {r.page_id: r.text for r in html_text.extract(
+        spark.createDataFrame(rows, "page_id string, url string, html string")).collect()}
+    assert found == {f"{host} {i}": f"T{i}\n{prose(180 + i, 60)}\n{prose(190 + i, 40)}" for host in pages for i in range(3)}
+
+
 @pytest.mark.parametrize("page", [
     '<body class="has-sidebar"><nav>Menu</nav><p>{0}</p></body>',
     '<body><div class="content-with-sidebar">{0}</div><div class="sidebar">Other</div></body>',
