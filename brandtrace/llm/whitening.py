@@ -76,7 +76,7 @@ def _totals(points: DataFrame, dim: int, part: Callable[[np.ndarray], np.ndarray
     def run(batches):
         total = 0
         for batch in batches:
-            total = total + part(batch.column(0).flatten().to_numpy().reshape(-1, dim))
+            total = total + part(batch.column(0).flatten().to_numpy().reshape(-1, dim)).astype(np.float64)
         if np.ndim(total):
             yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(total), dtype=np.int32)),
                                               _lists(total, total.shape[1])], ["i", "row"])
@@ -130,9 +130,8 @@ def fit(points: DataFrame, components: int = COMPONENTS) -> Whitening:
     dim = len(first.x) if first else 0
     if not dim:
         return Whitening(0, np.zeros(0, np.int64), np.zeros((0, 0)), np.zeros(0), np.zeros(0))
-    found = points.select(F.posexplode("x").alias("i", "value")).groupBy("i").agg(
-        F.count("*").alias("n"), F.sum("value").alias("total")).orderBy("i").collect()  # one row per dimension
-    count, sums = found[0].n, np.array([r.total for r in found], np.int64)
+    sums, counts = _totals(points, dim, lambda x: np.stack([x.sum(axis=0), np.full(dim, len(x))])).astype(np.int64)
+    count = int(counts[0])
     centre = np.array([round(int(s) / count) for s in sums])
     rest = (sums - count * centre) / count  # at most half a step off the mean
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from brandtrace.classify import losses
 from brandtrace.functions import patterns as P
 
 # Default classifier settings: (output column, params field, default, type).
@@ -28,9 +29,13 @@ SETTINGS = [
     ("verbose", "verbose", 2, "int"),
 ]
 SETTING_COLUMNS = [name for name, _, _, _ in SETTINGS]
-# Settings that matter to a classifier that counts n-grams; it has no use for the others.
-COUNTING_SETTINGS = ["min_count", "min_count_label", "minn", "maxn", "word_ngrams", "label"]
-LOSSES = ["softmax", "ns", "hs", "ova"]
+# Settings that classification has no use for: they steer word vectors, threads and messages.
+IDLE_SETTINGS = ["ws", "thread", "lr_update_rate", "t", "verbose"]
+
+
+def default_settings(**changed) -> dict:
+    """All settings at their defaults, but for ``changed``."""
+    return {name: default for name, _, default, _ in SETTINGS} | changed
 
 
 def resolve_run_params(runs: DataFrame) -> DataFrame:
@@ -51,7 +56,7 @@ def validation_reasons(resolved: DataFrame) -> DataFrame:
     checks += [
         ("minn", c("minn") >= 0),
         ("maxn", (c("maxn") >= 0) & ((c("maxn") == 0) | (c("minn") <= c("maxn")))),
-        ("loss", c("loss").isin(LOSSES)),
+        ("loss", c("loss").isin(losses.LOSSES)),
         ("bucket", c("bucket") >= 1),
         ("t", c("t") > 0),
         ("label", (F.length("label") > 0) & ~c("label").rlike(P.BLANK)),
@@ -78,7 +83,7 @@ def invalid_runs(runs: DataFrame) -> DataFrame:
 
 
 def without_effect(resolved: DataFrame) -> DataFrame:
-    """Add ``without_effect``: the settings a run changed though the counting classifier ignores them."""
+    """Add ``without_effect``: the settings a run changed in vain."""
     changed = [F.when(F.col(name) != F.lit(default), F.lit(name))
-               for name, _, default, _ in SETTINGS if name not in COUNTING_SETTINGS]
+               for name, _, default, _ in SETTINGS if name in IDLE_SETTINGS]
     return resolved.withColumn("without_effect", F.array_compact(F.array(*changed)))

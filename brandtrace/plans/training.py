@@ -5,18 +5,20 @@ from __future__ import annotations
 import json
 import re
 import uuid
+from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from brandtrace.classify import embeddings
+from brandtrace.classify import embeddings, losses
 from brandtrace.classify import features as FT
 from brandtrace.classify import naive_bayes as NB
-from brandtrace.classify import softmax
 from brandtrace.functions import labels as L
 from brandtrace.functions import text as X
 from brandtrace.functions import times as UTC
 from brandtrace.operators import corpus, metrics, runs
+from brandtrace.operators.joins import lookup_join
 from brandtrace.plans import datasets, storage
 from brandtrace.session import work_dir
 from brandtrace.sources import sinks, tables
@@ -60,28 +62,49 @@ def naive_bayes_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return counts
 
 
-# --- the default classifier ---------------------------------------------------
+# --- classifiers -----------------------------------------------------------------
 
-def train_default(spark: SparkSession, data_dir: str) -> tuple[NB.NaiveBayesModel, DataFrame]:
-    """The default model on the whole corpus, and the featurised lines it was fitted on."""
-    lines = NB.materialise_lines(parsed_features(tables.labelled_lines(spark, data_dir), LINE_KEYS))
-    return NB.train(lines), lines
+def _reading(settings: dict) -> tuple:
+    """The settings that say how text turns into features (minn is moot without character n-grams)."""
+    return settings["word_ngrams"], settings["minn"] if settings["maxn"] > 0 else 0, settings["maxn"]
 
 
-def score_requests(model: NB.NaiveBayesModel, requests: DataFrame,
-                   id_col: str = "request_id") -> DataFrame:
+def _for_runs(settings: list[dict], alike: Callable[[dict], tuple], make: Callable[..., DataFrame]) -> DataFrame:
+    """``make(*alike(run))`` for every run, told apart by column ``run``; runs that are alike share one pass."""
+    groups: dict[tuple, list[int]] = {}
+    for run, own in enumerate(settings):
+        groups.setdefault(alike(own), []).append(run)
+    parts = [make(*values).withColumn("run", F.explode(F.array(*map(F.lit, members)))) for values, members in groups.items()]
+    return reduce(DataFrame.unionByName, parts)
+
+
+def run_lines(lines: Callable[[str], DataFrame], keys: list[str], settings: list[dict]) -> DataFrame:
+    """Parsed and featurised training lines for every run; ``lines`` gives them for a label prefix."""
+    return _for_runs(settings, lambda s: (s["label"], s["min_count"], *_reading(s)),
+                     lambda prefix, min_count, n, minn, maxn: parsed_features(lines(prefix), keys, prefix, n, min_count, minn, maxn))
+
+
+def train_default(spark: SparkSession, data_dir: str, **changed) -> tuple[embeddings.TextModels, DataFrame]:
+    """The classifier with the default settings, but for ``changed``, and the corpus lines it was fitted on."""
+    lines, settings = tables.labelled_lines(spark, data_dir), [runs.default_settings(**changed)]
+    featurised = run_lines(lambda prefix: lines, LINE_KEYS, settings)
+    return embeddings.train(featurised, F.xxhash64(*LINE_KEYS), settings), featurised
+
+
+def score_requests(models: embeddings.TextModels, requests: DataFrame, id_col: str = "request_id") -> DataFrame:
     """Top label per request; reads column ``input``, or the only column besides the id."""
     others = [c for c in requests.columns if c != id_col]
     text_col = "input" if "input" in requests.columns else (others[0] if len(others) == 1 else None)
     if text_col is None:
         raise ValueError("requests need an 'input' column or exactly one text column")
-    docs = NB.featurise_text(model, requests.select(id_col, text_col), text_col)
-    return NB.predict(model, docs.select(id_col, "features"), [id_col])
+    found = embeddings.classify(models, requests.select(id_col, text_col), text_col)
+    return found.select(id_col, F.col("prediction").alias("label"))
 
 
 def naive_bayes_predict(spark: SparkSession, data_dir: str) -> DataFrame:
-    model, _ = train_default(spark, data_dir)
-    predicted = score_requests(model, tables.scoring_requests(spark, data_dir))
+    model = NB.train(NB.materialise_lines(parsed_features(tables.labelled_lines(spark, data_dir), LINE_KEYS)))
+    docs = NB.featurise_text(model, tables.scoring_requests(spark, data_dir).select("request_id", "input"), "input")
+    predicted = NB.predict(model, docs.select("request_id", "features"), ["request_id"])
     return predicted.select("request_id", "label", L.decode_label("label").alias("merchant"))
 
 
@@ -98,10 +121,25 @@ def prediction_mix_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     return monthly.withColumn("share", F.col("requests") / F.sum("requests").over(per_month))
 
 
+def _line_hits(models: embeddings.TextModels, lines: DataFrame) -> DataFrame:
+    """Each training line with a label that its run knows: those ``labels``, and whether one of them is predicted."""
+    per_label = lines.select("run", *LINE_KEYS, F.explode(F.array_distinct("labels")).alias("label"))
+    known = lookup_join(per_label, models.classes.select("run", "label"), ["run", "label"], materialised=True)
+    used = known.groupBy("run", *LINE_KEYS).agg(F.collect_set("label").alias("labels"))
+    predicted = embeddings.predict(models, lines, LINE_KEYS)
+    return used.join(predicted, ["run", *LINE_KEYS]).select("run", "labels", "prediction")
+
+
+def label_accuracy(models: embeddings.TextModels, lines: DataFrame) -> DataFrame:
+    """Per label: training lines carrying it and the share of those predicted as that label."""
+    per_label = _line_hits(models, lines).select(F.explode("labels").alias("label"), "prediction")
+    return per_label.groupBy("label").agg(F.count("*").alias("n_lines"), F.avg(
+        (F.col("prediction") == F.col("label")).cast("double")).alias("train_accuracy"))
+
+
 def train_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per label: training lines and the share of them the fitted model gets right."""
-    model, lines = train_default(spark, data_dir)
-    return NB.training_accuracy(model, lines, LINE_KEYS)
+    return label_accuracy(*train_default(spark, data_dir))
 
 
 def model_file(model_location: str, run_id: str) -> str:
@@ -113,11 +151,11 @@ def model_roundtrip(spark: SparkSession, data_dir: str, model_location: str | No
     location = model_location or work_dir(spark, "models")
     run_id = uuid.uuid4().hex
     model, _ = train_default(spark, data_dir)
-    path = NB.save(model, model_file(location, run_id))
+    path = model.save(model_file(location, run_id))
     requests = tables.scoring_requests(spark, data_dir)
     before = score_requests(model, requests)
     fresh = spark.newSession()
-    after = score_requests(NB.load(fresh, path), tables.scoring_requests(fresh, data_dir))
+    after = score_requests(embeddings.load(fresh, path), tables.scoring_requests(fresh, data_dir))
     after_rows = sinks.overwrite_path(after, f"{path}.check")
     after = spark.read.parquet(after_rows)
     return (before.select("request_id", L.decode_label("label").alias("before"))
@@ -129,8 +167,7 @@ def predict_label(spark: SparkSession, data_dir: str, model_location: str | None
     """Classify every scoring request with a saved, reloaded model."""
     location = model_location or work_dir(spark, "models")
     model, _ = train_default(spark, data_dir)
-    path = NB.save(model, model_file(location, uuid.uuid4().hex))
-    loaded = NB.load(spark, path)
+    loaded = embeddings.load(spark, model.save(model_file(location, uuid.uuid4().hex)))
     predicted = score_requests(loaded, tables.scoring_requests(spark, data_dir))
     return predicted.select("request_id", L.decode_label("label").alias("prediction"))
 
@@ -156,68 +193,39 @@ def stored_model_path(model_root: str, model_file_name: str) -> str:
     return f"{model_root.rstrip('/')}/{relative}"
 
 
-def _run_settings(row) -> dict:
-    """The settings that change the fitted model (minn is moot without character n-grams)."""
-    maxn = row["maxn"]
-    return {"word_ngrams": row["word_ngrams"], "min_count": row["min_count"],
-            "minn": row["minn"] if maxn > 0 else 0, "maxn": maxn, "label": row["label"],
-            "min_count_label": row["min_count_label"]}
-
-
-def _training_groups(valid: DataFrame) -> dict[str, list]:
-    """Valid runs grouped by the settings that change the fitted model.
-
-    The runs table is small metadata (one row per run); runs with the same
-    effective settings share one fit.
-    """
-    groups: dict[str, list] = {}
-    for row in valid.collect():
-        key = json.dumps(_run_settings(row), sort_keys=True)
-        groups.setdefault(key, []).append(row)
-    return groups
-
-
-def _for_each_group(groups: dict[str, list], fit) -> list:
-    """Results of ``fit(settings, runs)`` for every settings group, one group after the other."""
-    return [frame for key, group in groups.items() for frame in fit(json.loads(key), group)]
+def _valid_runs(spark: SparkSession, data_dir: str, root: str) -> tuple[list, list[dict]]:
+    """The runs that can be trained and their settings, which are stored too. The runs table has one row per run."""
+    valid = runs.valid_runs(tables.training_runs(spark, data_dir))
+    sinks.overwrite_path(runs.without_effect(valid), f"{root}/settings")
+    rows = valid.orderBy("run_id").collect()
+    return rows, [{name: row[name] for name in runs.SETTING_COLUMNS} for row in rows]
 
 
-def _union_all(frames: list[DataFrame]) -> DataFrame:
-    out = frames[0]
-    for more in frames[1:]:
-        out = out.unionByName(more)
-    return out
+def _named_runs(spark: SparkSession, rows: list) -> DataFrame:
+    numbered = [(number, row["run_id"], row["model_file"]) for number, row in enumerate(rows)]
+    return F.broadcast(spark.createDataFrame(numbered, "run int, run_id string, model_file string"))
 
 
 def train_from_run_settings(spark: SparkSession, data_dir: str,
                             model_root: str | None = None) -> DataFrame:
-    """Train one classifier per valid run on the corpus and save it at its model file."""
+    """Train one classifier per valid run on the corpus, all of them together, and save each at its model file."""
     root = model_root or work_dir(spark, "run-models")
-    valid = runs.valid_runs(tables.training_runs(spark, data_dir))
-    raw_lines = tables.labelled_lines(spark, data_dir)
-
-    def fit(settings: dict, group: list) -> list[DataFrame]:
-        lines = parsed_features(raw_lines, LINE_KEYS, settings["label"], settings["word_ngrams"],
-                                settings["min_count"], settings["minn"], settings["maxn"])
-        lines = NB.materialise_lines(lines)
-        model = NB.train(lines, settings)
-        summary = NB.line_accuracy(model, lines, LINE_KEYS)
-        out = []
-        for row in group:
-            NB.save(model, stored_model_path(root, row["model_file"]))
-            out.append(summary.select(F.lit(row["run_id"]).alias("run_id"),
-                                      F.lit(row["model_file"]).alias("model_file"),
-                                      "n_labels", "n_lines", "train_accuracy"))
-        return out
-
-    results = _for_each_group(_training_groups(valid), fit)
-    runs_dir = f"{root}/runs"
-    sinks.overwrite_path(runs.without_effect(valid), f"{runs_dir}/settings")
-    if not results:
+    rows, settings = _valid_runs(spark, data_dir, f"{root}/runs")
+    if not rows:
         return spark.createDataFrame([], "run_id string, model_file string, n_labels bigint, "
                                          "n_lines bigint, train_accuracy double")
-    sinks.overwrite_path(_union_all(results), f"{runs_dir}/results")
-    return spark.read.parquet(f"{runs_dir}/results")
+    raw_lines = tables.labelled_lines(spark, data_dir)
+    lines = run_lines(lambda prefix: raw_lines, LINE_KEYS, settings)
+    models = embeddings.train(lines, F.xxhash64(*LINE_KEYS), settings)
+    for number, row in enumerate(rows):
+        models.save(stored_model_path(root, row["model_file"]), number)
+    hit = F.array_contains("labels", F.col("prediction")).cast("double")
+    accuracy = _line_hits(models, lines).groupBy("run").agg(F.count("*").alias("n_lines"), F.avg(hit).alias("train_accuracy"))
+    labels = models.classes.groupBy("run").agg(F.count("*").alias("n_labels"))
+    results = _named_runs(spark, rows).join(labels, "run", "left").join(accuracy, "run", "left").select(
+        "run_id", "model_file", F.coalesce("n_labels", F.lit(0)).cast("long").alias("n_labels"),
+        F.coalesce("n_lines", F.lit(0)).cast("long").alias("n_lines"), "train_accuracy")
+    return spark.read.parquet(sinks.overwrite_path(results, f"{root}/runs/results"))
 
 
 # --- evaluation on the train / valid split ---------------------------------------
@@ -234,27 +242,30 @@ def _read_prepared(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFr
     return spark.read.parquet(path)
 
 
-def fit_on_split(prepared: DataFrame, settings: dict | None = None) -> NB.NaiveBayesModel:
-    """Train on the training rows' labelled lines (built with the settings' label prefix)."""
-    settings = NB.default_settings(**(settings or {}))
-    prefix = settings["label"]
+def fit_on_split(prepared: DataFrame, settings: list[dict]) -> embeddings.TextModels:
+    """Train every run on the training rows' labelled lines (built with the run's label prefix)."""
     train = prepared.where(F.col("split") == "train")
-    lines = train.select("_line", L.training_line("tr_merchant", "tr_description_clean", prefix)
-                         .alias("value"))
-    feats = parsed_features(lines, ["_line"], prefix, settings["word_ngrams"],
-                            settings["min_count"], settings["minn"], settings["maxn"])
-    return NB.train(feats, settings)
 
+    def lines(prefix: str) -> DataFrame:
+        return train.select(ROW_KEY, "_line", L.training_line("tr_merchant", "tr_description_clean", prefix).alias("value"))
+
+    return embeddings.train(run_lines(lines, [ROW_KEY, "_line"], settings), F.col(ROW_KEY), settings)
 
-def predict_split(model: NB.NaiveBayesModel, prepared: DataFrame) -> DataFrame:
-    """(target, prediction) for every validation row, prediction decoded; equal texts are scored once."""
-    text = "tr_description_clean"
-    valid = prepared.where(F.col("split") == "valid").select(F.col("tr_merchant").alias("target"), text)
-    docs = NB.featurise_text(model, valid.select(text).distinct(), text, cleaned=True)
-    predicted = NB.predict(model, docs.select(text, "features"), [text])
-    prefix = model.settings.get("label", L.LABEL_PREFIX)
-    return (valid.join(predicted, text, "left")
-                 .select("target", L.decode_label("label", prefix).alias("prediction")))
+
+def predict_split(models: embeddings.TextModels, prepared: DataFrame) -> DataFrame:
+    """``run``, ``target``, decoded ``prediction`` and ``loss`` for every validation row and run; equal rows are scored once."""
+    text, keys = "tr_description_clean", ["tr_merchant", "tr_description_clean"]
+    valid = prepared.where(F.col("split") == "valid").select(*keys)
+    distinct = valid.distinct()
+
+    def docs(prefix: str, n: int, minn: int, maxn: int) -> DataFrame:
+        return FT.add_features(distinct.withColumn("label", L.encode_label("tr_merchant", prefix)), X.words(text), n, minn, maxn)
+
+    scored = embeddings.predict(models, _for_runs(models.settings, lambda s: (s["label"], *_reading(s)), docs), keys)
+    prefixes = {s["label"] for s in models.settings}
+    merchant = F.coalesce(*(F.when(F.col("run").isin([r for r, s in enumerate(models.settings) if s["label"] == prefix]),
+                                   L.decode_label("prediction", prefix)) for prefix in sorted(prefixes)))
+    return valid.join(scored, keys).select("run", F.col("tr_merchant").alias("target"), merchant.alias("prediction"), "loss")
 
 
 def _record_run(spark: SparkSession, root: str, run_id: str, settings: dict,
@@ -264,51 +275,56 @@ def _record_run(spark: SparkSession, root: str, run_id: str, settings: dict,
     summary.write.mode("overwrite").json(f"{root}/{run_id}/metrics")
 
 
-def _evaluated_pairs(spark: SparkSession, data_dir: str, run_root: str | None = None):
+def _evaluated_pairs(spark: SparkSession, data_dir: str, run_root: str | None = None, **changed):
+    """A classifier with the default settings, but for ``changed``, saved, with its stored predictions."""
     root = run_root or work_dir(spark, "runs")
     prepared = _read_prepared(spark, data_dir)
-    model = fit_on_split(prepared)
+    models = fit_on_split(prepared, [runs.default_settings(**changed)])
     run_id = uuid.uuid4().hex
-    NB.save(model, model_file(f"{root}/models", run_id))
-    pairs = sinks.overwrite_path(predict_split(model, prepared), f"{root}/{run_id}/predictions")
-    return root, run_id, model, spark.read.parquet(pairs)
+    models.save(model_file(f"{root}/models", run_id))
+    pairs = sinks.overwrite_path(predict_split(models, prepared), f"{root}/{run_id}/predictions")
+    return root, run_id, models, spark.read.parquet(pairs)
 
 
 def evaluate_classifier(spark: SparkSession, data_dir: str, run_root: str | None = None) -> DataFrame:
     """Train on the training split, predict the validation split, summarise accuracy."""
-    root, run_id, model, pairs = _evaluated_pairs(spark, data_dir, run_root)
+    root, run_id, models, pairs = _evaluated_pairs(spark, data_dir, run_root)
     summary = metrics.accuracy_summary(metrics.class_accuracy(pairs))
-    _record_run(spark, root, run_id, model.settings, summary)
+    _record_run(spark, root, run_id, models.settings[0], summary)
     return spark.read.json(f"{root}/{run_id}/metrics").select(*metrics.METRIC_COLUMNS)
 
 
+def _losses_and_metrics(models: embeddings.TextModels, pairs: DataFrame) -> DataFrame:
+    """Per run: labels, mean loss on the validation rows, and accuracy metrics."""
+    labels = models.classes.groupBy("run").agg(F.count("*").alias("n_labels"))
+    accuracy = metrics.accuracy_summary(metrics.class_accuracy(pairs, by=["run"]), by=["run"])
+    return labels.join(pairs.groupBy("run").agg(F.avg("loss").alias("valid_loss")), "run").join(accuracy, "run")
+
+
 def evaluate_softmax_classifier(spark: SparkSession, data_dir: str, run_root: str | None = None,
                                 settings: dict | None = None) -> DataFrame:
     """Train the softmax classifier on the training split; its loss and accuracy on the validation split.
 
-    ``settings`` replace the defaults of training runs; all that softmax training knows take effect.
+    ``settings`` replace the defaults of training runs.
     """
-    root, run_id = run_root or work_dir(spark, "runs"), uuid.uuid4().hex
-    settings = {name: default for name, _, default, _ in runs.SETTINGS} | (settings or {})
-    ngrams = settings["word_ngrams"], settings["minn"], settings["maxn"]
-    prepared, prefix = _read_prepared(spark, data_dir), settings["label"]
-    lines = prepared.where(F.col("split") == "train").select(
-        ROW_KEY, "_line", L.training_line("tr_merchant", "tr_description_clean", prefix).alias("value"))
-    lines = parsed_features(lines, [ROW_KEY, "_line"], prefix, ngrams[0], settings["min_count"], *ngrams[1:])
-    model = embeddings.train(lines, ROW_KEY, settings)
-    model.save(model_file(f"{root}/models", run_id))
-
-    valid = prepared.where(F.col("split") == "valid").withColumn("label", L.encode_label("tr_merchant", prefix))
-    docs = FT.add_features(valid, X.words("tr_description_clean"), *ngrams)
-    scored = spark.read.parquet(sinks.overwrite_path(
-        embeddings.predict(model, docs, ["_line", "tr_merchant"]), f"{root}/{run_id}/predictions"))
-    pairs = scored.select(F.col("tr_merchant").alias("target"), L.decode_label("prediction", prefix).alias("prediction"))
-    summary = (scored.agg(F.lit(len(model.labels)).cast("long").alias("n_labels"), F.avg("loss").alias("valid_loss"))
-               .join(F.broadcast(metrics.accuracy_summary(metrics.class_accuracy(pairs)))))  # one row each
-    _record_run(spark, root, run_id, settings, summary)
+    root, run_id, models, pairs = _evaluated_pairs(spark, data_dir, run_root, **(settings or {}))
+    summary = _losses_and_metrics(models, pairs).drop("run")
+    _record_run(spark, root, run_id, models.settings[0], summary)
     return summary
 
 
+def compare_losses(spark: SparkSession, data_dir: str, run_root: str | None = None, **changed) -> DataFrame:
+    """Train a classifier with each loss on the same rows, all four together, and compare them on the validation rows."""
+    root = run_root or work_dir(spark, "losses")
+    prepared = _read_prepared(spark, data_dir)
+    models = fit_on_split(prepared, [runs.default_settings(**changed, loss=loss) for loss in losses.LOSSES])
+    for number, _ in enumerate(losses.LOSSES):
+        models.save(model_file(f"{root}/models", uuid.uuid4().hex), number)
+    pairs = spark.read.parquet(sinks.overwrite_path(predict_split(models, prepared), f"{root}/predictions"))
+    names = F.broadcast(spark.createDataFrame(list(enumerate(losses.LOSSES)), "run int, loss string"))
+    return names.join(_losses_and_metrics(models, pairs), "run").select("loss", "n_labels", "valid_loss", *metrics.METRIC_COLUMNS)
+
+
 def confusion_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     _, _, _, pairs = _evaluated_pairs(spark, data_dir)
     return metrics.confusion_pairs(pairs)
@@ -320,48 +336,28 @@ def worst_classes(spark: SparkSession, data_dir: str, top: int = 20) -> DataFram
 
 
 def evaluate_training_runs(spark: SparkSession, data_dir: str, run_root: str | None = None) -> DataFrame:
-    """Train and evaluate one classifier per valid run on one shared split.
+    """Train and evaluate one classifier per valid run on one shared split, all of them together.
 
-    ``<run_root>/settings`` tells which of a run's settings had no effect, ``<run_root>/results``
-    how it did. Runs that differ in such settings alone share a model.
+    ``<run_root>/settings`` has each run's settings, ``<run_root>/results`` its metrics.
     """
     root = run_root or work_dir(spark, "runs")
-    prepared = _read_prepared(spark, data_dir)
-    valid = runs.valid_runs(tables.training_runs(spark, data_dir))
-    sinks.overwrite_path(runs.without_effect(valid), f"{root}/settings")
-
-    def fit(settings: dict, group: list) -> list[DataFrame]:
-        model = fit_on_split(prepared, settings)
-        summary = metrics.accuracy_summary(metrics.class_accuracy(predict_split(model, prepared)))
-        first = group[0]["run_id"]
-        _record_run(spark, root, first, settings, summary)
-        stored = spark.read.json(f"{root}/{first}/metrics")
-        out = []
-        for row in group:
-            NB.save(model, stored_model_path(f"{root}/models", row["model_file"]))
-            out.append(stored.select(F.lit(row["run_id"]).alias("run_id"), *metrics.METRIC_COLUMNS))
-        return out
-
-    results = _for_each_group(_training_groups(valid), fit)
-    if not results:
+    rows, settings = _valid_runs(spark, data_dir, root)
+    if not rows:
         return spark.createDataFrame([], "run_id string, " + ", ".join(
             f"{c} double" for c in metrics.METRIC_COLUMNS))
-    return spark.read.parquet(sinks.overwrite_path(_union_all(results), f"{root}/results"))
+    prepared = _read_prepared(spark, data_dir)
+    models = fit_on_split(prepared, settings)
+    for number, row in enumerate(rows):
+        models.save(stored_model_path(f"{root}/models", row["model_file"]), number)
+    pairs = spark.read.parquet(sinks.overwrite_path(predict_split(models, prepared), f"{root}/predictions"))
+    accuracy = metrics.accuracy_summary(metrics.class_accuracy(pairs, by=["run"]), by=["run"])
+    results = _named_runs(spark, rows).join(accuracy, "run").select("run_id", *metrics.METRIC_COLUMNS)
+    return spark.read.parquet(sinks.overwrite_path(results, f"{root}/results"))
 
 
-def train_softmax_classifier(spark: SparkSession, data_dir: str, num_features: int = 1 << 12,
-                             word_ngrams: int = 2, max_iter: int = 20) -> DataFrame:
-    """Multinomial logistic regression over hashed n-grams; per-label training accuracy."""
-    lines = parsed_features(tables.labelled_lines(spark, data_dir), LINE_KEYS,
-                            word_ngrams=word_ngrams)
-    lines = NB.materialise_lines(lines)
-    model = softmax.fit(lines, num_features=num_features, max_iter=max_iter)
-    predicted = softmax.predict(model, lines.select(*LINE_KEYS, "features"), LINE_KEYS)
-    per_label = lines.select(*LINE_KEYS, F.explode(F.array_distinct("labels")).alias("label"))
-    joined = per_label.join(predicted.withColumnRenamed("label", "_pred"), LINE_KEYS)
-    return joined.groupBy("label").agg(
-        F.count(F.lit(1)).alias("n_lines"),
-        F.avg((F.col("_pred") == F.col("label")).cast("double")).alias("train_accuracy"))
+def train_softmax_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per label: training lines and the share of them that a softmax classifier gets right."""
+    return label_accuracy(*train_default(spark, data_dir, loss="softmax"))
 
 
 # --- the whole chain ---------------------------------------------------------------
@@ -380,16 +376,16 @@ def end_to_end_classification(spark: SparkSession, data_dir: str, root: str | No
 
     text_path = sinks.write_text_lines(prepared.where(F.col("split") == "train"), "fasttext",
                                        f"{base}/final/{uuid.uuid4().hex}-train.txt")
-    exported = (sinks.read_text_lines(spark, text_path)
-                     .withColumn("_line", F.monotonically_increasing_id()))
-    exported = NB.materialise_lines(exported)
-    model = NB.train(parsed_features(exported, ["_line"]))
+    exported = NB.materialise_lines(sinks.read_text_lines(spark, text_path)
+                                         .withColumn("_line", F.monotonically_increasing_id()))
+    settings = [runs.default_settings()]
+    model = embeddings.train(run_lines(lambda prefix: exported, ["_line"], settings), F.col("_line"), settings)
     run_id = uuid.uuid4().hex
-    path = NB.save(model, model_file(f"{base}/models", run_id))
-    loaded = NB.load(spark, path)
+    path = model.save(model_file(f"{base}/models", run_id))
+    loaded = embeddings.load(spark, path)
     pairs = predict_split(loaded, prepared)
     summary = metrics.accuracy_summary(metrics.class_accuracy(pairs))
-    _record_run(spark, f"{base}/runs", run_id, model.settings, summary)
+    _record_run(spark, f"{base}/runs", run_id, model.settings[0], summary)
     stored = spark.read.json(f"{base}/runs/{run_id}/metrics")
     counts = prepared.agg(
         F.sum(F.when(F.col("split") == "train", 1).otherwise(0)).cast("long").alias("train_rows"),
