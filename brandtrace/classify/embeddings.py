@@ -29,6 +29,7 @@ from brandtrace.classify import losses
 from brandtrace.classify.naive_bayes import list_column
 from brandtrace.functions import text as X
 from brandtrace.operators.joins import lookup_join, materialise
+from brandtrace.session import work_dir
 
 BLOCK_LINES = 10_000
 GROUP_LABELS = 10_000
@@ -319,6 +320,10 @@ def train(lines: DataFrame, key: Column, settings: dict | list[dict], seed: int
             finished.append(state.where(F.col("run").isin(done)))
     for part in finished:
         models.vectors = models.vectors.union(part)
+    if len(settings) > 1:  # so that each run can be read by itself
+        path = work_dir(spark, "run-vectors")
+        models.vectors.write.mode("append").partitionBy("run").parquet(path)
+        models.vectors = spark.read.schema(STATE).parquet(path).select("run", "is_unit", "id", "vector")
     return models
 
 

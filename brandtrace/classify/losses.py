@@ -15,10 +15,11 @@ import heapq
 import numpy as np
 
 LOSSES = ["softmax", "ns", "hs", "ova"]
+LONGEST = 5  # vectors start with length one
 
 
 def sigmoid(x):
-    return 1 / (1 + np.exp(-np.clip(x, -500, 500)))
+    return 1 / (1 + np.exp(-np.clip(x, -80, 80)))
 
 
 def places(units: np.ndarray, wanted: np.ndarray) -> np.ndarray:
@@ -34,6 +35,11 @@ def add_rows(table: np.ndarray, at: np.ndarray, rows: np.ndarray) -> None:
               rows.ravel().astype(table.dtype, copy=False))  # other types take ten times as long
 
 
+def shortened(rows: np.ndarray) -> np.ndarray:
+    """Rows longer than ``LONGEST``, cut to that length: no step runs away, however great the learning rate."""
+    return rows / np.maximum(np.sqrt(np.einsum("ij,ij->i", rows, rows)) / LONGEST, 1)[:, None]
+
+
 class Frequencies:
     """Draws labels by their number of lines, each in constant time (alias method)."""
 
@@ -129,8 +135,8 @@ class Softmax:
         """Teach the vectors the texts of ``rows``; returns the slope for each text."""
         off = self.off(rows, text @ self.vectors.T).astype(text.dtype, copy=False)
         slope = off @ self.vectors
-        self.vectors -= step * (off.T @ text)
-        return slope
+        self.vectors -= step * (off.T @ shortened(text))
+        return shortened(slope)
 
 
 class OneVersusAll(Softmax):
@@ -166,8 +172,8 @@ class _Questions:
         unit, slope = self.unit[at], np.zeros_like(text)
         off = (sigmoid(np.einsum("ij,ij->i", self.vectors[unit], text[owner])) - self.answer[at])[:, None]
         add_rows(slope, owner, off * self.vectors[unit])
-        add_rows(self.vectors, unit, -step * off * text[owner])
-        return slope
+        add_rows(self.vectors, unit, -step * off * shortened(text)[owner])
+        return shortened(slope)
 
 
 class NegativeSampling(_Questions):

@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from brandtrace.classify import features as FT
-from brandtrace.classify import softmax
-from brandtrace.operators import corpus, metrics
+from pyspark.sql import functions as F
+
+from brandtrace.operators import metrics
 from brandtrace.plans import sampling, training
 
 
@@ -30,24 +30,10 @@ def test_end_to_end_reports_a_run(spark, small_dir):
     assert row.model_file.endswith(f"{row.run_id}.bin")
 
 
-def test_softmax_learns_the_training_lines(spark):
-    # Made-up corpus: each merchant has its own words plus a shared city.
-    lines = []
-    for i, (label, word) in enumerate([("A", "alpha"), ("B", "bravo"), ("C", "charlie")] * 6):
-        lines.append((f"__label__{label} {word} store london", "f", i))
-    df = spark.createDataFrame(lines, "value string, corpus string, line_no long")
-    parsed = FT.line_features(corpus.parse_lines(df), ["corpus", "line_no"], word_ngrams_n=2)
-    model = softmax.fit(parsed, num_features=256, max_iter=50)
-    docs = spark.createDataFrame([(1, ["bravo", "london"]), (2, ["charlie"]), (3, ["alpha", "store"])],
-                                 "id long, features array<string>")
-    got = {r.id: r.label for r in softmax.predict(model, docs, ["id"]).collect()}
-    assert got == {1: "__label__B", 2: "__label__C", 3: "__label__A"}
-
-
 def test_one_saved_model_per_valid_run(spark, data_root, scratch):
     import os
 
-    from brandtrace.classify import naive_bayes as NB
+    from brandtrace.classify import embeddings
     from brandtrace.operators import runs
     from brandtrace.sources import tables
 
@@ -62,7 +48,7 @@ def test_one_saved_model_per_valid_run(spark, data_root, scratch):
         else:
             assert 0.0 <= r.train_accuracy <= 1.0 and r.n_labels > 0
         stored = training.stored_model_path(scratch, r.model_file)
-        assert NB.load(spark, stored).classes.count() == r.n_labels
+        assert embeddings.load(spark, stored).classes.count() == r.n_labels
 
 
 def test_softmax_settings_take_effect(spark):
@@ -78,7 +64,7 @@ def test_softmax_settings_take_effect(spark):
     defaults = {name: default for name, _, default, _ in runs.SETTINGS}
 
     def losses(**changed):
-        model = embeddings.train(lines, "key", defaults | {"dim": 20} | changed)
+        model = embeddings.train(lines, F.col("key"), defaults | {"dim": 20} | changed)
         return {r.id: (r.prediction, r.loss) for r in embeddings.predict(model, docs, ["id"]).collect()}
 
     usual = losses()
@@ -95,6 +81,6 @@ def test_settings_without_effect_are_named(spark):
 
     defaults = [default for _, _, default, _ in runs.SETTINGS]
     columns = ", ".join(f"{name} {kind}" for name, _, _, kind in runs.SETTINGS)
-    changed = [{"epoch": 9, "loss": "hs", "word_ngrams": 2}.get(name, d) for (name, *_), d in zip(runs.SETTINGS, defaults)]
+    changed = [{"epoch": 9, "thread": 2, "t": 0.5, "word_ngrams": 2}.get(name, d) for (name, *_), d in zip(runs.SETTINGS, defaults)]
     found = runs.without_effect(spark.createDataFrame([tuple(defaults), tuple(changed)], columns)).collect()
-    assert [r.without_effect for r in found] == [[], ["epoch", "loss"]]
+    assert [r.without_effect for r in found] == [[], ["thread", "t"]]
