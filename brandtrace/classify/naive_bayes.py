@@ -34,8 +34,7 @@ from brandtrace.functions import text as X
 from brandtrace.operators.joins import lookup_join, materialise
 
 MAX_CLASSES = 1_000_000
-# Blocks of documents for each shuffle partition, so that they spread evenly.
-BLOCKS_PER_PARTITION = 4
+BLOCK_DOCS = 10_000  # documents scored together
 
 
 @dataclass
@@ -160,12 +159,10 @@ def _best_classes(docs: pa.Table, known: pa.Table, prior: np.ndarray, denom: np.
 def predict(model: NaiveBayesModel, docs: DataFrame, id_cols: list[str]) -> DataFrame:
     """Top label per document of ``docs`` (columns ``id_cols`` + ``features``).
 
-    A block holds the documents of a fraction of a shuffle partition; more
-    documents need more partitions, as for any shuffle.
+    The number of blocks grows with the documents, so a task's memory doesn't.
     """
-    spark = docs.sparkSession
     shared = _shared_classes(model)
-    blocks = BLOCKS_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    blocks = max(-(-docs.count() // BLOCK_DOCS), docs.sparkSession.sparkContext.defaultParallelism)
     docs = docs.select(*id_cols, "features",
                        F.pmod(F.xxhash64(*id_cols), F.lit(blocks)).alias("_block"))
     needed = (docs.select(F.col("_block").alias("_needed_in"), F.explode_outer("features").alias("feature"))

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from brandtrace.functions import labels as L
 from brandtrace.functions import text as X
-from brandtrace.operators import corpus, dedupe, profiles
+from brandtrace.operators import corpus, dedupe, phrases, profiles, similar_names
+from brandtrace.operators.joins import lookup_join
 from brandtrace.session import work_dir
 from brandtrace.sources import sinks, tables
 
@@ -74,6 +75,28 @@ def resolve_merchants(spark: SparkSession, data_dir: str, out_path: str | None =
         "tr_id", "tr_merchant", "status", "merchant_id", "merchant_name", "category", "country")
 
 
+def closest_registry_merchant(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The registry merchant whose name is most like each scoring request, also for brands without training data."""
+    requests, registry = tables.scoring_requests(spark, data_dir), tables.merchant_registry(spark, data_dir)
+    narrative = F.when(F.col("input").isNotNull(), similar_names.plain(X.clean_description("input")))
+    texts = requests.select("request_id", narrative.alias("text"))
+    names = registry.select(F.col("merchant_id").alias("id"), F.col("merchant_name").alias("name"))
+    found = similar_names.closest_names(texts, names)
+    named = lookup_join(found, registry.select(F.col("merchant_id").alias("id"), "merchant_name"), "id")
+    return texts.join(named, "text", "left").select(
+        "request_id", F.col("id").alias("merchant_id"), "merchant_name", F.coalesce("similarity", F.lit(0.0)).alias("similarity"))
+
+
+def mine_statement_aliases(spark: SparkSession, data_dir: str, min_rows: int = 5, min_share: float = 0.95) -> DataFrame:
+    """Phrases of up to five words that stand on the statements of one registry merchant alone."""
+    latest = dedupe.latest_per_id(tables.transactions(spark, data_dir))
+    resolved = profiles.resolve_merchants(latest, tables.merchant_registry(spark, data_dir))
+    narrative = F.upper(X.clean_description("tr_description"))
+    texts = resolved.where("status = 'matched' and tr_description is not null").select("merchant_id", narrative.alias("_text"))
+    return phrases.telling_phrases(texts.select("merchant_id", X.words("_text").alias("words")), "merchant_id",
+                                   min_rows=min_rows, min_share=min_share)
+
+
 def read_training_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Labelled lines parsed into their labels and text."""
     return corpus.parse_lines(tables.labelled_lines(spark, data_dir))

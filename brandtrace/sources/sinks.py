@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -79,6 +80,36 @@ def register_external_table(spark: SparkSession, database: str, table: str,
     return f"{database}.{table}"
 
 
+def _versions(spark: SparkSession, name: str) -> dict[int, str]:
+    """Folders of a table's versions by number, the live one last."""
+    rows = spark.sql(f"SHOW TBLPROPERTIES {name}").where("key like 'version.%'").collect()  # one row per version
+    return dict(sorted((int(r["key"].split(".")[1]), r["value"]) for r in rows))
+
+
+def replace_live_table(df: DataFrame, database: str, table: str, root: str) -> int:
+    """Replace the rows of a registered table while others read it; returns the number of the new version.
+
+    Every version is written to a new folder below ``root``. Only when it is complete
+    does the table's name move there, in one step. Who opened the table before goes on
+    reading the earlier folder, which stays, and a load that fails changes nothing.
+    """
+    spark, path, name = df.sparkSession, f"{root.rstrip('/')}/{uuid.uuid4().hex}", f"`{database}`.`{table}`"
+    df.write.parquet(path)
+    if not spark.catalog.tableExists(f"{database}.{table}"):
+        register_external_table(spark, database, table, path)
+    number = max(_versions(spark, name), default=0) + 1
+    spark.sql(f"ALTER TABLE {name} SET TBLPROPERTIES ('version.{number}' = '{path}')")
+    spark.sql(f"ALTER TABLE {name} SET LOCATION '{path}'")
+    spark.catalog.refreshTable(f"{database}.{table}")
+    return number
+
+
+def read_version(spark: SparkSession, database: str, table: str, number: int) -> DataFrame:
+    """An earlier version of a table that :func:`replace_live_table` writes."""
+    return spark.read.schema(spark.table(f"{database}.{table}").schema).parquet(
+        _versions(spark, f"`{database}`.`{table}`")[number])
+
+
 def save_bucketed_table(df: DataFrame, database: str, table: str, path: str, key: str,
                         buckets: int) -> str:
     """Write ``df`` as an external table at ``path`` bucketed and sorted by ``key``.
