@@ -8,7 +8,7 @@ import uuid
 from collections.abc import Callable
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from brandtrace.classify import embeddings, losses
@@ -253,7 +253,10 @@ def fit_on_split(prepared: DataFrame, settings: list[dict]) -> embeddings.TextMo
 
 
 def predict_split(models: embeddings.TextModels, prepared: DataFrame) -> DataFrame:
-    """``run``, ``target``, decoded ``prediction`` and ``loss`` for every validation row and run; equal rows are scored once."""
+    """For every validation row and run: ``run, target``, the decoded ``prediction``, its ``confidence``, ``loss``, and ``right``.
+
+    ``right`` compares labels, so it is also true for merchants whose name can't be decoded. Equal rows are scored once.
+    """
     text, keys = "tr_description_clean", ["tr_merchant", "tr_description_clean"]
     valid = prepared.where(F.col("split") == "valid").select(*keys)
     distinct = valid.distinct()
@@ -262,10 +265,17 @@ def predict_split(models: embeddings.TextModels, prepared: DataFrame) -> DataFra
         return FT.add_features(distinct.withColumn("label", L.encode_label("tr_merchant", prefix)), X.words(text), n, minn, maxn)
 
     scored = embeddings.predict(models, _for_runs(models.settings, lambda s: (s["label"], *_reading(s)), docs), keys)
-    prefixes = {s["label"] for s in models.settings}
-    merchant = F.coalesce(*(F.when(F.col("run").isin([r for r, s in enumerate(models.settings) if s["label"] == prefix]),
-                                   L.decode_label("prediction", prefix)) for prefix in sorted(prefixes)))
-    return valid.join(scored, keys).select("run", F.col("tr_merchant").alias("target"), merchant.alias("prediction"), "loss")
+    def with_prefix(make: Callable[[str], Column]) -> Column:
+        """``make(prefix)`` with the label prefix of the row's run."""
+        runs_of = {}
+        for run, own in enumerate(models.settings):
+            runs_of.setdefault(own["label"], []).append(run)
+        return F.coalesce(*(F.when(F.col("run").isin(members), make(prefix)) for prefix, members in runs_of.items()))
+
+    return valid.join(scored, keys).select(
+        "run", F.col("tr_merchant").alias("target"), with_prefix(lambda p: L.decode_label("prediction", p)).alias("prediction"),
+        "confidence", "loss", F.coalesce(F.col("prediction") == with_prefix(lambda p: L.encode_label("tr_merchant", p)),
+                                         F.lit(False)).alias("right"))
 
 
 def _record_run(spark: SparkSession, root: str, run_id: str, settings: dict,
@@ -275,7 +285,7 @@ def _record_run(spark: SparkSession, root: str, run_id: str, settings: dict,
     summary.write.mode("overwrite").json(f"{root}/{run_id}/metrics")
 
 
-def _evaluated_pairs(spark: SparkSession, data_dir: str, run_root: str | None = None, **changed):
+def evaluated_pairs(spark: SparkSession, data_dir: str, run_root: str | None = None, **changed):
     """A classifier with the default settings, but for ``changed``, saved, with its stored predictions."""
     root = run_root or work_dir(spark, "runs")
     prepared = _read_prepared(spark, data_dir)
@@ -288,7 +298,7 @@ def _evaluated_pairs(spark: SparkSession, data_dir: str, run_root: str | None =
 
 def evaluate_classifier(spark: SparkSession, data_dir: str, run_root: str | None = None) -> DataFrame:
     """Train on the training split, predict the validation split, summarise accuracy."""
-    root, run_id, models, pairs = _evaluated_pairs(spark, data_dir, run_root)
+    root, run_id, models, pairs = evaluated_pairs(spark, data_dir, run_root)
     summary = metrics.accuracy_summary(metrics.class_accuracy(pairs))
     _record_run(spark, root, run_id, models.settings[0], summary)
     return spark.read.json(f"{root}/{run_id}/metrics").select(*metrics.METRIC_COLUMNS)
@@ -307,7 +317,7 @@ def evaluate_softmax_classifier(spark: SparkSession, data_dir: str, run_root: st
 
     ``settings`` replace the defaults of training runs.
     """
-    root, run_id, models, pairs = _evaluated_pairs(spark, data_dir, run_root, **(settings or {}))
+    root, run_id, models, pairs = evaluated_pairs(spark, data_dir, run_root, **(settings or {}))
     summary = _losses_and_metrics(models, pairs).drop("run")
     _record_run(spark, root, run_id, models.settings[0], summary)
     return summary
@@ -326,12 +336,12 @@ def compare_losses(spark: SparkSession, data_dir: str, run_root: str | None = No
 
 
 def confusion_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    _, _, _, pairs = _evaluated_pairs(spark, data_dir)
+    _, _, _, pairs = evaluated_pairs(spark, data_dir)
     return metrics.confusion_pairs(pairs)
 
 
 def worst_classes(spark: SparkSession, data_dir: str, top: int = 20) -> DataFrame:
-    _, _, _, pairs = _evaluated_pairs(spark, data_dir)
+    _, _, _, pairs = evaluated_pairs(spark, data_dir)
     return metrics.worst_classes(metrics.class_accuracy(pairs), top)
 
 
