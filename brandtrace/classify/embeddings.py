@@ -34,7 +34,9 @@ from brandtrace.session import work_dir
 BLOCK_LINES = 10_000
 GROUP_LABELS = 10_000
 BATCH_LINES = 16
+ROUND_EPOCHS = 2  # epochs that a block trains between two averages
 SCORED_LINES = 256
+RARELY_MET = 0.01  # weight of a block without lines of a label, which still learns what it isn't
 ANY_TEXT = -1  # a feature that every text has, so that frequent labels are likelier
 STATE = "run int, is_unit boolean, id long, vector binary"  # vectors are packed 32-bit numbers
 
@@ -154,6 +156,7 @@ class _Grid:
             rows.append((run, first, blocks, groups, labels.get(run, 0), hs))
             first += blocks * groups
         self.groups = [r[3] for r in rows]
+        self.tasks = 4 * first  # so that few cells share one
         self.runs = F.broadcast(texts.sparkSession.createDataFrame(
             rows, "run int, first long, blocks long, groups long, labels long, hs boolean"))
 
@@ -163,7 +166,7 @@ class _Grid:
         group = F.explode(F.sequence(F.lit(0).cast("long"), F.col("groups") - 1))
         cell = (F.col("first") + F.col("_block") * F.col("groups") + F.col("_group")).alias("_cell")
         return texts.join(self.runs, "run").select(*texts.columns, "first", "groups", block.alias("_block"),
-                                                   group.alias("_group")).select(*texts.columns, cell)
+                                                   group.alias("_group")).select(*texts.columns, cell).repartition(self.tasks, "_cell")
 
     def first_units(self, models: TextModels) -> DataFrame:
         """The units of all runs before they have learned anything."""
@@ -180,7 +183,7 @@ class _Grid:
             (F.col("first") + F.col("_block") * F.col("groups") + F.pmod("id", "groups")).alias("_needed_in"),
             "is_unit", "id", "vector")
         return needed.join(features, ["run", "id"], "left").select(
-            "_needed_in", F.lit(False).alias("is_unit"), "id", "vector").union(units)
+            "_needed_in", F.lit(False).alias("is_unit"), "id", "vector").union(units).repartition(self.tasks, "_needed_in")
 
 
 def _hashed(docs: DataFrame, settings: list[dict], columns: list) -> DataFrame:
@@ -200,16 +203,17 @@ def _needed(cells: DataFrame) -> DataFrame:
     return cells.select(F.col("_cell").alias("_needed_in"), "run", F.explode("ids").alias("id")).distinct()
 
 
-def _state(cell: int, run: int, ids: np.ndarray, vectors: np.ndarray, units: np.ndarray, unit_vectors: np.ndarray) -> pa.Table:
+def _state(cell: int, run: int, weights: np.ndarray, ids: np.ndarray, vectors: np.ndarray, units: np.ndarray,
+           unit_vectors: np.ndarray) -> pa.Table:
     size = len(ids) + len(units)
-    return pa.table({"_cell": np.full(size, cell), "run": np.full(size, run, np.int32), "is_unit": np.arange(size) >= len(ids),
+    return pa.table({"_cell": np.full(size, cell), "weight": weights, "run": np.full(size, run, np.int32), "is_unit": np.arange(size) >= len(ids),
                      "id": np.append(ids, units), "vector": _packed(np.vstack([vectors, unit_vectors]))})
 
 
 def _averaged(changed: DataFrame) -> DataFrame:
-    """The mean of each vector over all cells, added up in the order of the cells."""
+    """The mean of each vector over all cells, weighted by how often they met it, and added up in their order."""
     def run(batches):
-        last, total, count = None, None, 0
+        last, total, count = None, None, 0.0
         for batch in batches:
             key = np.stack([batch.column(c).to_numpy(zero_copy_only=False).astype(np.int64) for c in ("run", "is_unit", "id")])
             starts = np.flatnonzero((np.diff(key, prepend=key[:, :1] - 1) != 0).any(axis=0))
@@ -217,8 +221,10 @@ def _averaged(changed: DataFrame) -> DataFrame:
             for number in np.unique(keys[0]):  # vectors of one run have one length
                 here = np.flatnonzero(keys[0] == number)
                 first, end = starts[here[0]], starts[here[-1]] + sizes[here[-1]]
-                vectors = _unpacked(batch.column("vector").slice(first, end - first)).astype(np.float64)
-                sums, counts, names = np.add.reduceat(vectors, starts[here] - first), sizes[here].copy(), keys[:, here]
+                weight = batch.column("weight").slice(first, end - first).to_numpy()
+                vectors = _unpacked(batch.column("vector").slice(first, end - first)) * weight[:, None]
+                sums, counts = (np.add.reduceat(x, starts[here] - first) for x in (vectors, weight))
+                names = keys[:, here]
                 if last is not None and (last == names[:, 0]).all():  # goes on from the batch before
                     sums[0], counts[0] = sums[0] + total, counts[0] + count
                 elif last is not None:
@@ -283,39 +289,43 @@ def train(lines: DataFrame, key: Column, settings: dict | list[dict], seed: int
     state = grid.first_units(models)
 
     groups, finished = grid.groups, []
-    for epoch in range(max(int(s["epoch"]) for s in settings)):
-        active = [r for r, s in enumerate(settings) if epoch < int(s["epoch"])]
+    for start in range(0, max(int(s["epoch"]) for s in settings), ROUND_EPOCHS):
+        active = [r for r, s in enumerate(settings) if start < int(s["epoch"])]
         now, state = (df.where(F.col("run").isin(active)) for df in (cells, state))
         if max(grid.groups) > 1:
             now = _with_rest(now, grid.known(needed, state), settings, seed)
 
         def learn(part: pa.Table, known: pa.Table) -> pa.Table:
             if not part.num_rows:
-                return _state(0, 0, *[np.zeros(0, np.int64), np.zeros((0, 1))] * 2)
+                return _state(0, 0, np.zeros(0), *[np.zeros(0, np.int64), np.zeros((0, 1))] * 2)
             run = part.column("run")[0].as_py()
             own = settings[run]
             part = part.sort_by([("key", "ascending"), ("class_id", "ascending")])
             block, target = _Block(part, known, int(own["dim"]), seed), part.column("class_id").to_numpy()
             several = np.flatnonzero(pc.greater(pc.list_value_length(part.column("all_labels")), 1).to_numpy())
             also = {i: np.setdiff1d(part.column("all_labels")[int(i)].as_py(), target[i]) for i in several}
-            order = np.random.default_rng([seed, epoch]).permutation(len(target))
             before, epochs = block.vectors.copy(), int(own["epoch"])
-            learner = losses.LEARNERS[own["loss"]](
-                block.units, block.unit_vectors, target, also, shared=shared.value.get(run), neg=int(own["neg"]),
-                random=np.random.default_rng([seed, epoch, 1]), rest=part.column("rest").to_numpy() if "rest" in part.column_names else None)
-            for first in range(0, len(order), BATCH_LINES):
-                batch = order[first:first + BATCH_LINES]
-                step = float(own["lr"]) * (1 - (epoch + first / len(order)) / epochs)
-                text, used, owner, scale = block.hidden(batch)
-                slope = learner.learn(batch, text, step) * scale if len(block.units) else np.zeros_like(text)
-                losses.add_rows(block.vectors, used, -step * slope[owner])
+            for epoch in range(start, min(start + ROUND_EPOCHS, epochs)):
+                learner = losses.LEARNERS[own["loss"]](
+                    block.units, block.unit_vectors, target, also, shared=shared.value.get(run), neg=int(own["neg"]),
+                    random=np.random.default_rng([seed, epoch, 1]),
+                    rest=part.column("rest").to_numpy() if "rest" in part.column_names else None)
+                order = np.random.default_rng([seed, epoch]).permutation(len(target))
+                for first in range(0, len(order), BATCH_LINES):
+                    batch = order[first:first + BATCH_LINES]
+                    step = float(own["lr"]) * (1 - (epoch + first / len(order)) / epochs)
+                    text, used, owner, scale = block.hidden(batch)
+                    slope = learner.learn(batch, text, step) * scale if len(block.units) else np.zeros_like(text)
+                    losses.add_rows(block.vectors, used, -step * slope[owner])
             if groups[run] > 1:  # the mean over groups is to give the sum of their steps
                 block.vectors = before + groups[run] * (block.vectors - before)
-            return _state(part.column("_cell")[0].as_py(), run, block.ids, block.vectors, block.units, block.unit_vectors)
+            weights = np.append(np.bincount(block.at, minlength=len(block.ids)), RARELY_MET + losses.met(
+                own["loss"], block.units, target, shared.value.get(run)))
+            return _state(part.column("_cell")[0].as_py(), run, weights, block.ids, block.vectors, block.units, block.unit_vectors)
 
-        changed = now.groupBy("_cell").cogroup(grid.known(needed, state).groupBy("_needed_in")).applyInArrow(learn, f"_cell long, {STATE}")
+        changed = now.groupBy("_cell").cogroup(grid.known(needed, state).groupBy("_needed_in")).applyInArrow(learn, f"_cell long, weight double, {STATE}")
         state = materialise(_averaged(changed))
-        done = [r for r in active if epoch + 1 == int(settings[r]["epoch"])]
+        done = [r for r in active if int(settings[r]["epoch"]) <= start + ROUND_EPOCHS]
         if done:
             finished.append(state.where(F.col("run").isin(done)))
     for part in finished:

@@ -200,3 +200,9 @@ class Hierarchical(_Questions):
 
 LEARNERS = {"softmax": Softmax, "ova": OneVersusAll, "ns": NegativeSampling, "hs": Hierarchical}
 SHARED = {"ns": Frequencies, "hs": Tree}  # what these know of all labels: some 40 bytes each
+
+
+def met(loss: str, units: np.ndarray, own: np.ndarray, shared) -> np.ndarray:
+    """How many texts with the labels ``own`` belong to each unit, or pass it on their way."""
+    at = places(units, shared.ways(own)[1] if loss == "hs" else own)
+    return np.bincount(at[at >= 0], minlength=len(units))
