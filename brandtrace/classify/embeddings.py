@@ -5,12 +5,12 @@ products with the labels' vectors give probabilities, by one of the losses in
 ``losses``. Both kinds of vectors are learned by gradient descent.
 
 Any number of classifiers ("runs") with settings of their own are trained together,
-one Spark job per epoch. In each epoch the lines are trained in blocks. A block fetches
+one Spark job for every two epochs. In each job the lines are trained in blocks. A block fetches
 the vectors of its features and those of one group of labels; afterwards every vector is
 averaged over the blocks that changed it, and the steps of all groups are added up. So
 memory depends on the size of a block and of a group, not on the number of lines,
 buckets or labels. Softmax needs the weight of the labels in all other groups too, which
-a pass before each epoch adds up.
+a pass before each job adds up.
 """
 
 from __future__ import annotations
@@ -34,7 +34,7 @@ from brandtrace.session import work_dir
 BLOCK_LINES = 10_000
 GROUP_LABELS = 10_000
 BATCH_LINES = 16
-ROUND_EPOCHS = 2  # epochs that a block trains between two averages
+ROUND_EPOCHS = 2  # epochs that a block trains between two averages, unless labels are in several groups
 SCORED_LINES = 256
 RARELY_MET = 0.01  # weight of a block without lines of a label, which still learns what it isn't
 ANY_TEXT = -1  # a feature that every text has, so that frequent labels are likelier
@@ -289,7 +289,9 @@ def train(lines: DataFrame, key: Column, settings: dict | list[dict], seed: int
     state = grid.first_units(models)
 
     groups, finished = grid.groups, []
-    for start in range(0, max(int(s["epoch"]) for s in settings), ROUND_EPOCHS):
+    # Groups of labels have to see each other's steps more often than blocks of lines.
+    together = 1 if max(groups) > 1 else ROUND_EPOCHS
+    for start in range(0, max(int(s["epoch"]) for s in settings), together):
         active = [r for r, s in enumerate(settings) if start < int(s["epoch"])]
         now, state = (df.where(F.col("run").isin(active)) for df in (cells, state))
         if max(grid.groups) > 1:
@@ -305,7 +307,7 @@ def train(lines: DataFrame, key: Column, settings: dict | list[dict], seed: int
             several = np.flatnonzero(pc.greater(pc.list_value_length(part.column("all_labels")), 1).to_numpy())
             also = {i: np.setdiff1d(part.column("all_labels")[int(i)].as_py(), target[i]) for i in several}
             before, epochs = block.vectors.copy(), int(own["epoch"])
-            for epoch in range(start, min(start + ROUND_EPOCHS, epochs)):
+            for epoch in range(start, min(start + together, epochs)):
                 learner = losses.LEARNERS[own["loss"]](
                     block.units, block.unit_vectors, target, also, shared=shared.value.get(run), neg=int(own["neg"]),
                     random=np.random.default_rng([seed, epoch, 1]),
@@ -325,7 +327,7 @@ def train(lines: DataFrame, key: Column, settings: dict | list[dict], seed: int
 
         changed = now.groupBy("_cell").cogroup(grid.known(needed, state).groupBy("_needed_in")).applyInArrow(learn, f"_cell long, weight double, {STATE}")
         state = materialise(_averaged(changed))
-        done = [r for r in active if int(settings[r]["epoch"]) <= start + ROUND_EPOCHS]
+        done = [r for r in active if int(settings[r]["epoch"]) <= start + together]
         if done:
             finished.append(state.where(F.col("run").isin(done)))
     for part in finished:
