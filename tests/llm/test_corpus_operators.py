@@ -172,7 +172,7 @@ def test_all_slots_of_the_story_are_read(spark):
     '<body><div class="widget"><div>{0}</div><div class="share">Share</div></div></body>'])
 def test_containers_around_the_story_are_not_boilerplate(page):
     story = prose(170)
-    assert [text for _, hidden, text in html_text.blocks(page.format(story)) if text and not hidden] == [story]
+    assert [b.text for b in html_text.parse(page.format(story))[1] if not b.hidden] == [story]
 
 
 def test_passages_are_found_with_changes_and_at_any_place(spark, none):
