@@ -6,6 +6,11 @@ space. A streaming aggregation keeps one small state row per digest, on disk
 text with it is archived. Only texts whose digest came more than once are then
 compared in full, so a group is made of equal bytes, never of equal digests.
 
+Deliveries that come one after the other share a folder with the state and the
+texts so far. A session may end between them: the next one goes on with the
+state, fetches the first text of each digest that it knows from where the state
+says it is, and compares it with the new one in full.
+
 Missing texts count as empty, and empty texts are equal to each other. Rows
 repeated in full are copies like any others: one of them stays. A row without
 an id stays only if no copy of the same length has one.
@@ -13,6 +18,8 @@ an id stays only if no copy of the same length has one.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -41,34 +48,34 @@ def archive(docs: DataFrame, digest=lambda content: F.sha2(content, 256)) -> Dat
         digest(content).alias("_digest"), F.xxhash64(content).alias("_check")), "dedup-archive")
 
 
-def seen_digests(entries: DataFrame) -> DataFrame:
-    """Stream ``entries`` (position, digest) through the keyed state.
+def seen_digests(entries: DataFrame, folder: str | None = None) -> DataFrame:
+    """Stream ``entries`` (position, digest) through the keyed state in ``folder``, a new one unless given.
 
-    Returns for each digest how often it came and the position of its first text.
+    Returns for each digest so far how often it came and the position of its first text.
     """
     spark = entries.sparkSession
-    feed, out, state = (common.new_folder(spark, f"dedup-{x}") for x in ("feed", "seen", "state"))
-    entries.write.parquet(feed)
+    folder = folder or common.new_folder(spark, "dedup-state")
+    feed, out = f"{folder}/feed", f"{folder}/seen/{uuid.uuid4().hex}"
+    entries.write.mode("append").parquet(feed)
     stream = spark.readStream.schema(entries.schema).parquet(feed)
     counted = stream.groupBy("_digest").agg(F.count("*").alias("seen"), F.min("_entry").alias("first_entry"))
+    position = entries.schema["_entry"].dataType.simpleString()
+    schema = f"_digest string, seen long, first_entry {position}"
+    spark.createDataFrame([], schema).write.parquet(f"{out}-none")  # there may be no batch
 
     before = {key: spark.conf.get(key, None) for key in STATE_STORE}
     for key, value in STATE_STORE.items():
         spark.conf.set(key, value)
     try:
-        # A batch that is tried again overwrites its own folder.
-        (counted.writeStream.outputMode("update").option("checkpointLocation", state)
+        (counted.writeStream.outputMode("update").option("checkpointLocation", f"{folder}/state")
          .trigger(availableNow=True)
-         .foreachBatch(lambda rows, batch: rows.write.mode("overwrite").parquet(f"{out}/batch={batch}"))
+         .foreachBatch(lambda rows, batch: rows.write.parquet(f"{out}-{batch}"))
          .start().awaitTermination())
     finally:
         for key, value in before.items():
             spark.conf.unset(key) if value is None else spark.conf.set(key, value)
-    schema = "_digest string, seen long, first_entry long"
-    if entries.isEmpty():  # no batch ran
-        return spark.createDataFrame([], schema)
     # Counts only grow, so the latest state of a digest is its largest.
-    return (spark.read.schema(schema).parquet(f"{out}/batch=*")
+    return (spark.read.schema(schema).parquet(f"{folder}/seen/*")
             .groupBy("_digest").agg(F.max("seen").alias("seen"), F.min("first_entry").alias("first_entry")))
 
 
@@ -105,6 +112,24 @@ def drop_copies(docs: DataFrame) -> DataFrame:
     return archived.join(kept, "_entry", "left_semi").select("doc.*")
 
 
+def new_texts(docs: DataFrame, folder: str, delivery: str) -> DataFrame:
+    """One row of each text in ``docs`` that no earlier delivery to ``folder`` had.
+
+    Deliveries are ordered by name, such as their date. One that failed may be given again under its name.
+    """
+    spark = docs.sparkSession
+    own = common.stored(archive(drop_copies(docs)).select("doc", "_digest", F.lit(delivery).alias("_entry")), "dedup-delivery")
+    content = without_white_space(F.col("doc.text")).alias("content")
+    own.select("_entry", "_digest", content).write.mode("append").option("compression", "zstd").parquet(f"{folder}/texts")
+    known = seen_digests(own.select("_entry", "_digest"), folder).filter(F.col("first_entry") < delivery)
+
+    # The state names the delivery with the first text of a digest; equal digests alone make no copy.
+    texts = spark.read.schema("_entry string, _digest string, content string").parquet(f"{folder}/texts")
+    wanted = own.select("_digest").join(known, "_digest").select("_digest", F.col("first_entry").alias("_entry"))
+    first = texts.join(wanted, ["_digest", "_entry"], "left_semi").select("_digest", "content")
+    return own.select("doc", "_digest", content).join(first, ["_digest", "content"], "left_anti").select("doc.*")
+
+
 def report_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every document, which copy of its text stays and how many copies there are."""
     docs = common.read(spark, data_dir, "documents").select("doc_id", "text")
