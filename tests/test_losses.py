@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
 import numpy as np
 import pytest
 from pyspark.ml import Pipeline, PipelineModel
@@ -10,6 +12,7 @@ from pyspark.sql import functions as F
 from brandtrace.classify import embeddings, losses
 from brandtrace.classify.transformer import MerchantClassifier
 from brandtrace.operators import runs
+from brandtrace.session import checkpoint_root
 
 LABELS = np.array([70, -4, 12, 5, 99, 31, 8])
 LINES = np.array([400, 30, 30, 5, 5, 1, 200])
@@ -89,6 +92,18 @@ def test_every_loss_learns_also_with_labels_split_over_tasks(spark, lines, monke
     assert abs(sum(split[0][n, 0][1] for n in NAMES) - 1) < 1e-6
 
 
+def test_blocks_in_waves_learn_the_same_and_leave_one_copy_of_the_vectors(spark, lines, monkeypatch):
+    monkeypatch.setattr(embeddings, "BLOCK_LINES", 30)
+    at_once = chances(spark, trained(lines, {}), *[[name] for name in NAMES])[0]
+    monkeypatch.setattr(embeddings, "WAVE_CELLS", 1)
+    folder = Path(checkpoint_root(spark).removeprefix("file://"), "brandtrace")
+    before = set(folder.iterdir())
+    in_waves = trained(lines, {})
+    assert [p.name.split("-")[0] for p in set(folder.iterdir()) - before] == ["vectors"]
+    found = chances(spark, in_waves, *[[name] for name in NAMES])[0]
+    assert all(best == at_once[key][0] and abs(chance - at_once[key][1]) < 0.01 for key, (best, chance) in found.items())
+
+
 def test_runs_trained_together_equal_runs_trained_alone(spark, lines):
     together = trained(lines, {"loss": "ns", "neg": 1}, {"loss": "ns", "neg": 9})
     found = chances(spark, together, ["bravo"])
