@@ -100,8 +100,10 @@ def test_blocks_in_waves_learn_the_same_and_leave_one_copy_of_the_vectors(spark,
     before = set(folder.iterdir())
     in_waves = trained(lines, {})
     assert [p.name.split("-")[0] for p in set(folder.iterdir()) - before] == ["vectors"]
-    found = chances(spark, in_waves, *[[name] for name in NAMES])[0]
-    assert all(best == at_once[key][0] and abs(chance - at_once[key][1]) < 0.01 for key, (best, chance) in found.items())
+    of_several = trained(lines, {}, {"epoch": 3}, {})
+    for found in (chances(spark, in_waves, *[[name] for name in NAMES])[0], chances(spark, of_several, *[[name] for name in NAMES])[2]):
+        assert found.keys() == at_once.keys()
+        assert all(best == at_once[key][0] and abs(chance - at_once[key][1]) < 0.01 for key, (best, chance) in found.items())
 
 
 def test_runs_trained_together_equal_runs_trained_alone(spark, lines):
