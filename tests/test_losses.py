@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from brandtrace.classify import embeddings, losses
 from brandtrace.classify.transformer import MerchantClassifier
 from brandtrace.operators import runs
-from brandtrace.session import checkpoint_root
+from brandtrace.session import Stored
 
 LABELS = np.array([70, -4, 12, 5, 99, 31, 8])
 LINES = np.array([400, 30, 30, 5, 5, 1, 200])
@@ -96,10 +96,12 @@ def test_blocks_in_waves_learn_the_same_and_leave_one_copy_of_the_vectors(spark,
     monkeypatch.setattr(embeddings, "BLOCK_LINES", 30)
     at_once = chances(spark, trained(lines, {}), *[[name] for name in NAMES])[0]
     monkeypatch.setattr(embeddings, "WAVE_CELLS", 1)
-    folder = Path(checkpoint_root(spark).removeprefix("file://"), "brandtrace")
-    before = set(folder.iterdir())
+    made = []
+    monkeypatch.setattr(embeddings, "Stored", lambda *about: made.append(Stored(*about)) or made[-1])
     in_waves = trained(lines, {})
-    assert [p.name.split("-")[0] for p in set(folder.iterdir()) - before] == ["vectors"]
+    left = [Path(table.path.removeprefix("file://")) for table in made]
+    # Lines, blocks, and vectors: more than one table for each of four rounds.
+    assert len(made) > 2 + 4 and [p.name.split("-")[0] for p in left if p.exists()] == ["vectors"]
     of_several = trained(lines, {}, {"epoch": 3}, {})
     for found in (chances(spark, in_waves, *[[name] for name in NAMES])[0], chances(spark, of_several, *[[name] for name in NAMES])[2]):
         assert found.keys() == at_once.keys()
