@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import math
 from collections import Counter
+from pathlib import Path
+
+from pyspark.sql import functions as F
 
 from brandtrace.classify import features as FT
 from brandtrace.classify import naive_bayes as NB
@@ -60,6 +63,21 @@ def test_predictions_match_brute_force(spark):
     assert [got[i] for i in range(len(REQUESTS))] == _brute_force(LINES, REQUESTS)
 
 
+def test_counts_of_parts_add_up_to_a_model_of_all_lines(spark):
+    lines = spark.createDataFrame([(v, "f", i) for i, v in enumerate(LINES)], "value string, corpus string, line_no long")
+    parsed = FT.line_features(corpus.parse_lines(lines), ["corpus", "line_no"]).withColumn("part", F.col("line_no") % 3)
+    counts, n_lines = NB.count_tables(parsed, "part")
+    model = NB.fit(counts.groupBy("label", "feature").agg(F.sum("count").alias("count")),
+                   n_lines.groupBy("label").agg(F.sum("n_lines").alias("n_lines")))
+    docs = spark.createDataFrame(list(enumerate(REQUESTS)), "id long, input string")
+    got = dict(NB.predict(model, NB.featurise_text(model, docs, "input", cleaned=True).select("id", "features"), ["id"]).collect())
+    assert [got[i] for i in range(len(REQUESTS))] == _brute_force(LINES, REQUESTS)
+    tables = [Path(table.path.removeprefix("file://")) for table in model.stored]
+    assert tables and all(t.exists() for t in tables)
+    model.remove()
+    assert not any(t.exists() for t in tables)
+
+
 def test_word_and_char_ngrams(spark):
     df = spark.createDataFrame([(["a", "b", "c"],), ([],)], "w array<string>")
     rows = df.select(FT.word_ngrams("w", 2).alias("g"), FT.char_ngrams("w", 1, 2).alias("c")).collect()
