@@ -3,10 +3,9 @@
 Pages of one host are made from one template. Its tokens are the containers of a
 page, told apart by where they stand, and the words that stand in them. Tokens
 that occur once on each of the same pages have the same occurrence vector and
-form an equivalence class; vectors are compared by a sum of page hashes, so that
-no host's pages have to meet in one task. Words in the class of their own
-container are the template's; other text fills its slots. Only words of one page
-of the host are counted, as the template's are on all that have its container.
+form an equivalence class. Words in the class of their own container, those on
+every page that has it, are the template's; other text fills its slots. Pages are
+counted in parts, so that no host's pages have to meet in one task.
 
 Classes nest as their containers do, and each slot is judged by what it holds on all
 pages. From the whole page inwards, the main text is where most of the text is,
@@ -31,7 +30,6 @@ from dataclasses import dataclass, field
 from functools import lru_cache
 from html import unescape
 
-import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
@@ -185,54 +183,49 @@ def _tokens(containers: list[Container], found: list[Block]) -> dict[int, int]:
             for role, words in own.items() for word, times in Counter(words).items() if times == 1}
 
 
-@lru_cache(100)
-def _unpacked(sample: bytes) -> frozenset[int]:
-    return frozenset(np.frombuffer(sample, np.int64).tolist())
-
-
 STATS = ["chars", "linked", "prose", "words"]
+PART_PAGES = 1000  # pages whose words are compared before they are counted
 
 
 def templates(pages: DataFrame) -> DataFrame:
     """``(host, template)`` for hosts with several pages: averages of the containers that most of them have.
 
-    Takes ``host`` and ``html``. The list for a host is at most twice as long as a page's own.
+    Takes ``host`` and ``html``. The template's words stand on every page that has their container. They
+    are sought in parts: a word missing on one of a part's pages is out, the others are counted over all parts.
     """
-    pages = pages.filter("host <> ''").withColumn("page", F.xxhash64("html"))
-    chosen = common.stored(pages.groupBy("host").agg(F.min("page").alias("page"), F.count("*").alias("pages"))
-                           .filter("pages > 1"), "page-choice")
-    samples = pages.join(chosen, ["host", "page"]).select("host", "html")
-
-    def sampled(batches):
-        for batch in batches:
-            tokens = [np.array(list(_tokens(*parse(h or ""))), np.int64).tobytes() for h in batch.column("html").to_pylist()]
-            yield pa.RecordBatch.from_arrays([batch.column("host"), pa.array(tokens, pa.binary())], ["host", "sample"])
-
-    samples = common.stored(samples.mapInArrow(sampled, "host string, sample binary")
-                            .groupBy("host").agg(F.max("sample").alias("sample")), "page-samples")
+    pages = pages.filter("host <> ''")
+    several = common.stored(pages.groupBy("host").agg(F.count("*").alias("all_pages")).filter("all_pages > 1"), "page-hosts")
 
-    def seen(batches):
+    def counted(batches):
         for batch in batches:
-            rows = []
-            for host, entry, html, sample in zip(*(c.to_pylist() for c in batch.columns)):
-                containers, found = parse(html or "")
-                rows += [(host, entry, c.role, 0, *(getattr(c, s) for s in STATS)) for c in containers]
-                tokens = _tokens(containers, found)
-                rows += [(host, entry, tokens[t], t, 0, 0, 0, 0) for t in _unpacked(sample) & tokens.keys()]
-            yield pa.RecordBatch.from_arrays([pa.array(x) for x in zip(*rows)], ["host", "page", "role", "word", *STATS])
-
-    tokens = pages.select("host", F.monotonically_increasing_id().alias("page"), "html").join(samples, "host").mapInArrow(
-        seen, "host string, page long, role long, word long, " + ", ".join(f"{s} long" for s in STATS))
-    classes = common.stored(
-        tokens.groupBy("host", "role", "word")
-        .agg(F.sum(F.xxhash64("page").cast("decimal(38,0)")).alias("vector"), F.count("*").alias("pages"),
-             *(F.avg(s).cast("long").alias(s) for s in STATS))
-        .groupBy("host", "role", "vector")
-        .agg(F.min("word").alias("word"), F.count_if(F.col("word") != 0).alias("fixed"), F.max("pages").alias("pages"),
-             *(F.max(s).alias(s) for s in STATS))
-        .filter("word = 0"), "page-classes")  # the class of the container itself
-    whole = classes.filter("role = 0").select("host", F.col("pages").alias("all_pages"))
-    return (classes.join(whole, "host").filter("2 * pages > all_pages")
+            for start in range(0, batch.num_rows, PART_PAGES):
+                rows = part(batch.slice(start, PART_PAGES))
+                yield pa.RecordBatch.from_arrays([pa.array(x) for x in zip(*rows)], ["host", "role", "word", "pages", *STATS])
+
+    def part(batch):
+        sums: dict[tuple[str, int], list[int]] = {}
+        common_words: dict[tuple[str, int], set[int]] = {}
+        for host, html in zip(*(c.to_pylist() for c in batch.columns)):
+            containers, found = parse(html or "")
+            words: dict[int, set[int]] = {}
+            for word, role in _tokens(containers, found).items():
+                words.setdefault(role, set()).add(word)
+            for c in containers:
+                key, here = (host, c.role), words.get(c.role, set())
+                common_words[key] = common_words[key] & here if key in sums else here
+                sums[key] = [a + b for a, b in zip(sums.get(key, [0] * 5), (1, *(getattr(c, s) for s in STATS)))]
+        return [(*key, 0, *total) for key, total in sums.items()] + [
+            (*key, word, sums[key][0], 0, 0, 0, 0) for key, found in common_words.items() for word in found]
+
+    counts = pages.join(several, "host", "left_semi").select("host", "html").mapInArrow(
+        counted, "host string, role long, word long, pages long, " + ", ".join(f"{s} long" for s in STATS))
+    # A word on all pages of its container has the container's own count.
+    classes = (counts.groupBy("host", "role", "word").agg(*(F.sum(s).alias(s) for s in ["pages", *STATS]))
+               .groupBy("host", "role", "pages")
+               .agg(F.min("word").alias("word"), F.count_if(F.col("word") != 0).alias("fixed"),
+                    *((F.max(s) / F.col("pages")).cast("long").alias(s) for s in STATS))
+               .filter("word = 0"))
+    return (classes.join(several, "host").filter("2 * pages > all_pages")
             .groupBy("host").agg(F.collect_list(F.struct("role", *STATS, "fixed")).alias("template")))
 
 

@@ -53,3 +53,11 @@ def test_boilerplate_inside_an_article_is_left_out(part):
 def test_other_columns_may_have_any_name(spark):
     pages = spark.createDataFrame([(1, "u", "<p>New", "old", 5, 6)], "page_id long, url string, html string, text string, host long, template long")
     assert html_text.extract(pages).first().asDict() == {"page_id": 1, "url": "u", "host": 5, "template": 6, "text": "New"}
+
+
+def test_template_has_the_words_of_containers_that_some_pages_lack(spark):
+    notice = "<div><p>All rights reserved by Example Press</div>"
+    rows = [(f"shop{host}.example", f"<body><div><p>{words(3 * host + page, 40)}</div>{notice if page else ''}</body>")
+            for host in range(20) for page in range(3)]
+    found = html_text.templates(spark.createDataFrame(rows, "host string, html string")).collect()
+    assert len(found) == 20 and all(max(t["fixed"] for t in r["template"]) == 6 for r in found)
