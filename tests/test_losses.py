@@ -108,6 +108,23 @@ def test_blocks_in_waves_learn_the_same_and_leave_one_copy_of_the_vectors(spark,
         assert all(best == at_once[key][0] and abs(chance - at_once[key][1]) < 0.01 for key, (best, chance) in found.items())
 
 
+def test_runs_larger_than_a_wave_take_turns(spark, lines, monkeypatch):
+    monkeypatch.setattr(embeddings, "BLOCK_LINES", 30)
+    monkeypatch.setattr(embeddings, "WAVE_CELLS", 1)
+    add, together = Stored.add, []
+
+    def noted(table, *rows):
+        add(table, *rows)
+        if "/vectors-" in table.path:
+            together.append(table.read().select("run").distinct().count())
+        return table
+
+    monkeypatch.setattr(Stored, "add", noted)
+    found = chances(spark, trained(lines, {"epoch": 2}, {"epoch": 2}), ["bravo"])
+    assert set(together) == {1}
+    assert all(abs(chance - found[1][key][1]) < 0.01 for key, (_, chance) in found[0].items())
+
+
 def test_runs_trained_together_equal_runs_trained_alone(spark, lines):
     together = trained(lines, {"loss": "ns", "neg": 1}, {"loss": "ns", "neg": 9})
     found = chances(spark, together, ["bravo"])
