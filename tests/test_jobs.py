@@ -115,3 +115,12 @@ def test_named_table_has_the_rows_of_the_last_run(spark, data_root, scratch):
     kept = spark.read.parquet(storage._table_path(spark, storage.DATABASE, "rerun_check"))
     spark.sql(f"DROP TABLE {storage.DATABASE}.rerun_check")
     assert kept.count() == tiny
+
+
+def test_stored_tables_leave_no_shuffle_files(spark, scratch):
+    manager = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+    before = manager.getAllFiles().mkString("\n").splitlines()
+    rows = spark.range(1000).groupBy((F.col("id") % 7).alias("part")).count()
+    sinks.overwrite_path(rows, f"{scratch}/counts")
+    left = set(manager.getAllFiles().mkString("\n").splitlines()) - set(before)
+    assert not [name for name in left if "/shuffle_" in name] and spark.read.parquet(f"{scratch}/counts").count() == 7
