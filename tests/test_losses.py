@@ -125,6 +125,35 @@ def test_runs_larger_than_a_wave_take_turns(spark, lines, monkeypatch):
     assert all(abs(chance - found[1][key][1]) < 0.01 for key, (_, chance) in found[0].items())
 
 
+def test_moved_runs_are_on_disk_once_and_read_by_themselves(spark, lines, scratch, monkeypatch):
+    made = []
+    monkeypatch.setattr(embeddings, "Stored", lambda *about: made.append(Stored(*about)) or made[-1])
+    for runs in ([{"epoch": 2}], [{"epoch": 2}, {"epoch": 1}]):
+        models = trained(lines, *runs)
+        paths = [f"{scratch}/{len(runs)}/{run}" for run in range(len(runs))]
+        before = chances(spark, models, ["bravo"])
+        made_for_vectors = [Path(table.path.removeprefix("file://")) for table in made if "vectors-" in table.path]
+        models.move(paths)
+        assert made_for_vectors and not [f for path in made_for_vectors for f in path.rglob("*.parquet")]
+        assert chances(spark, models, ["bravo"]) == before
+    # A wave with blocks of one run reads no vectors of the other.
+    monkeypatch.setattr(embeddings, "BLOCK_LINES", 30)
+    monkeypatch.setattr(embeddings, "WAVE_CELLS", 1)
+    texts = trained_texts(spark, 2, 40 * spark.sparkContext.defaultParallelism)
+    grid = embeddings._Grid(texts, models)
+    placed = grid.placed(texts, ["key"]).read()
+    alone = [wave for wave, runs in grid.waves.items() if len(runs) == 1]
+    assert alone
+    for wave in alone:
+        read = grid.known(grid.cells(placed, wave), models.vectors, wave).inputFiles()
+        assert {run for run, path in enumerate(paths) if any(f"{path}/" in file for file in read)} == set(grid.waves[wave])
+
+
+def trained_texts(spark, runs: int, size: int):
+    """``size`` made-up texts for each run, as hashed features."""
+    return spark.range(runs * size).selectExpr(f"cast(id % {runs} as int) AS run", "id AS key", "array(id % 7) AS ids")
+
+
 def test_runs_trained_together_equal_runs_trained_alone(spark, lines):
     together = trained(lines, {"loss": "ns", "neg": 1}, {"loss": "ns", "neg": 9})
     found = chances(spark, together, ["bravo"])
