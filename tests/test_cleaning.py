@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import random
+
 import pytest
 from pyspark.sql import functions as F
 
+from brandtrace.functions import patterns as P
 from brandtrace.functions import text as X
 from brandtrace.plans import cleaning
 
@@ -114,3 +117,17 @@ def test_cleaning_impact_counts_each_step(spark, small_dir):
         F.sum((X.strip_prices(no_dates) != no_dates).cast("long")),
         F.sum((X.clean_description("tr_description") == "").cast("long"))))
     assert got == sorted(tuple(r) for r in direct.collect())
+
+
+def test_ruling_out_places_changes_no_result(spark):
+    """Patterns that skip most places at once replace the same as plain ones; texts are made up of parts of dates."""
+    parts = ["jan", "March", "sept", "of", " ", "  ", "\n", "1", "2021", "'21", "12", "3rd", "NINETH", "xx", "/", "-", ".", "10:30",
+             "9h15", "pm", "20210304", "X", "é", "٣", "_", "ſecond", "auguſt", "31st", ",", "𝟙", "(", "may", "amazon"]
+    draw = random.Random(5)
+    texts = ["".join(draw.choices(parts, k=draw.randrange(9))) for _ in range(20_000)]
+    plain = P.STRIP_DATETIMES.replace(P.POSSIBLE_START, "")
+    assert plain != P.STRIP_DATETIMES
+    different = [~X.strip_datetimes("t").eqNullSafe(F.regexp_replace("t", plain, " ")),
+                 ~X.keep_alphanumeric("t").eqNullSafe(F.regexp_replace("t", "[^0-9A-Za-z]+", " "))]
+    found = spark.createDataFrame([(t,) for t in texts], "t string").agg(*(F.count_if(d) for d in different)).first()
+    assert tuple(found) == (0, 0)
